@@ -75,3 +75,8 @@ def pearson(x: Column, y: Column) -> Column:
 def count_if(cond: Column) -> Column:
     """Count rows where ``cond`` is true, as a bigint."""
     return F.count(F.when(cond, F.lit(1)))
+
+
+def by_date() -> Column:
+    """Ascending date order with missing dates last, as SQL orders ascending keys."""
+    return F.col("date").asc_nulls_last()

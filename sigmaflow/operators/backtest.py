@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from sigmaflow.functions.columns import (SQRT_TRADING_DAYS, annualized_return, calmar,
+from sigmaflow.functions.columns import (by_date, SQRT_TRADING_DAYS, annualized_return, calmar,
                                           count_if, sharpe)
 from sigmaflow.operators import sizing
 from sigmaflow.operators.sizing import RUN_KEYS
@@ -61,7 +61,7 @@ def with_equity(daily: DataFrame, keys=tuple(RUN_KEYS)) -> DataFrame:
 
     NULL strategy returns are skipped; equity is NULL until a first value is seen.
     """
-    upto = (Window.partitionBy(*keys).orderBy("date")
+    upto = (Window.partitionBy(*keys).orderBy(by_date())
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return daily.select("*", *[F.exp(F.sum(f"{leg}_log_return").over(upto)).alias(f"{leg}_equity")
                                for leg in LEGS])
@@ -69,7 +69,7 @@ def with_equity(daily: DataFrame, keys=tuple(RUN_KEYS)) -> DataFrame:
 
 def with_drawdowns(equity: DataFrame, keys=tuple(RUN_KEYS)) -> DataFrame:
     """Add ``equity / running peak - 1`` for both legs; the start is not a peak."""
-    upto = (Window.partitionBy(*keys).orderBy("date")
+    upto = (Window.partitionBy(*keys).orderBy(by_date())
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return equity.select("*", *[
         (F.col(f"{leg}_equity") / F.max(f"{leg}_equity").over(upto) - F.lit(1.0))
@@ -179,7 +179,7 @@ def vol_target_sweep(forecasts: DataFrame, runs: DataFrame, prices: DataFrame,
     f = sizing.distinct_forecasts(forecasts).join(runs.select("run_id"), "run_id", "inner")
     priced = f.join(prices.select("ticker", "date", F.col("log_return").alias("_r")),
                     ["ticker", "date"], "left")
-    by_run = Window.partitionBy(*RUN_KEYS).orderBy("date")
+    by_run = Window.partitionBy(*RUN_KEYS).orderBy(by_date())
     lagged = priced.select("run_id", "ticker", "date", "_r",
                            F.lag("forecasted_vol").over(by_run).alias("_fv"),
                            F.lag("date").over(by_run).isNotNull().alias("_has_prev"))
@@ -217,7 +217,7 @@ def naive_forecast_backtest(naive: DataFrame) -> DataFrame:
 
 def rolling_sharpe(daily: DataFrame, days: int = ROLLING_DAYS) -> DataFrame:
     """Trailing ``days``-row Sharpe ratio of both legs, from the ``days``-th row on."""
-    by_run = Window.partitionBy(*RUN_KEYS).orderBy("date")
+    by_run = Window.partitionBy(*RUN_KEYS).orderBy(by_date())
     frame = by_run.rowsBetween(1 - days, 0)
     cols = [F.row_number().over(by_run).alias("_rn")]
     for leg in LEGS:
@@ -259,7 +259,7 @@ def drawdown_episodes(drawdowns: DataFrame) -> DataFrame:
     Gaps and islands: a running count of rows at the peak labels each maximal run of
     rows below it; neighbouring rows come from ``lag`` and ``lead`` in the same window.
     """
-    by_run = Window.partitionBy(*RUN_KEYS).orderBy("date")
+    by_run = Window.partitionBy(*RUN_KEYS).orderBy(by_date())
     upto = by_run.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     dd = F.col("strat_drawdown")
     under = F.coalesce(dd < 0, F.lit(False))

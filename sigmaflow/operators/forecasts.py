@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from sigmaflow.functions.columns import count_if
+from sigmaflow.functions.columns import by_date, count_if
 from sigmaflow.operators import garch
 from sigmaflow.operators.sizing import distinct_forecasts
 
@@ -54,7 +54,7 @@ def stationarity_check(forecasts: DataFrame) -> DataFrame:
 def parameter_stability(forecasts: DataFrame) -> DataFrame:
     """Per run: how far alpha, beta and persistence move between consecutive refits."""
     refits = distinct_forecasts(forecasts).where(F.col("refit_day"))
-    by_run = Window.partitionBy("run_id").orderBy("date", "ticker")
+    by_run = Window.partitionBy("run_id").orderBy(by_date(), "ticker")
     moves = refits.select(
         "run_id",
         F.abs(F.col("alpha") - F.lag("alpha").over(by_run)).alias("_da"),

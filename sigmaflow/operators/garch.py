@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from sigmaflow.functions import garch_kernel
-from sigmaflow.functions.columns import SQRT_TRADING_DAYS
+from sigmaflow.functions.columns import by_date, SQRT_TRADING_DAYS
 from sigmaflow.session import ship_package
 
 WINDOW = 756
@@ -35,7 +35,7 @@ TARGET_BLOCK_DAYS = 500
 
 def numbered_returns(prices: DataFrame) -> DataFrame:
     """``ticker, date, log_return`` plus ``i`` (0-based position) and ``n`` per ticker."""
-    by_ticker = Window.partitionBy("ticker").orderBy("date")
+    by_ticker = Window.partitionBy("ticker").orderBy(by_date())
     whole = by_ticker.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return prices.select(
         "ticker", "date", "log_return",
@@ -45,7 +45,7 @@ def numbered_returns(prices: DataFrame) -> DataFrame:
 
 def walk_forward_windows(prices: DataFrame, window: int = WINDOW) -> DataFrame:
     """For each forecast day, the ``window`` returns before it, oldest first."""
-    by_ticker = Window.partitionBy("ticker").orderBy("date")
+    by_ticker = Window.partitionBy("ticker").orderBy(by_date())
     past = by_ticker.rowsBetween(-window, -1)
     return (prices.select("ticker", "date",
                           F.row_number().over(by_ticker).alias("_rn"),
@@ -299,7 +299,7 @@ def as_of_positions(numbered: DataFrame, keys: DataFrame) -> DataFrame:
     rets = numbered.select("ticker", "date", F.lit(1).alias("_kind"),
                            F.col("i").cast("long").alias("_pos"),
                            F.lit(None).cast("long").alias("_key"))
-    upto = (Window.partitionBy("ticker").orderBy("date", "_kind")
+    upto = (Window.partitionBy("ticker").orderBy(by_date(), "_kind")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     found = (marks.unionByName(rets)
              .withColumn("as_of", F.max("_pos").over(upto))

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from sigmaflow.functions.columns import all_null, clean_ticker, log_ratio, nan_as_null
+from sigmaflow.functions.columns import by_date, all_null, clean_ticker, log_ratio, nan_as_null
 from sigmaflow.schemas import PRICES, VALUE_COLUMNS
 
 PRICE_FIELDS = [f.name for f in PRICES.fields]
@@ -63,7 +63,7 @@ def batch_returns(bars: DataFrame) -> DataFrame:
     rows = clean_bars(bars).select("ticker", "date", *VALUE_COLUMNS, *PROVENANCE)
     # One exchange on batch_id serves the copy check and the in-batch window.
     rows = _check_batch_conflicts(rows.repartition("batch_id"))
-    in_batch = Window.partitionBy("batch_id").orderBy("date")
+    in_batch = Window.partitionBy("batch_id").orderBy(by_date())
     return (rows
             .withColumn("log_return", log_ratio(F.col("close"), F.lag("close").over(in_batch)))
             .where(F.col("log_return").isNotNull()))
@@ -151,7 +151,7 @@ def close_log_returns(scan: DataFrame, keep_undefined: bool = False) -> DataFram
     With ``keep_undefined`` the rows without a return stay (the first row of each
     ticker included), for reports that count them.
     """
-    by_ticker = Window.partitionBy("ticker").orderBy("date")
+    by_ticker = Window.partitionBy("ticker").orderBy(by_date())
     out = (scan.select("ticker", "date", "close")
            .withColumn("log_return", log_ratio(F.col("close"), F.lag("close").over(by_ticker))))
     if keep_undefined:

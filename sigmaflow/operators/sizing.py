@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from sigmaflow.functions.columns import count_if
+from sigmaflow.functions.columns import by_date, count_if
 
 DEFAULT_TARGET_VOL = 0.10
 DEFAULT_WEIGHT_CLIP = 1.5
@@ -56,7 +56,7 @@ def vol_target_weights(forecasts: DataFrame, runs: DataFrame) -> DataFrame:
 
 def lag_weights(weights: DataFrame, keys=tuple(RUN_KEYS), lag: int = POSITION_LAG) -> DataFrame:
     """Add ``weight``: the ``weight_raw`` of ``lag`` rows earlier in date order per key."""
-    by_run = Window.partitionBy(*keys).orderBy("date")
+    by_run = Window.partitionBy(*keys).orderBy(by_date())
     return weights.withColumn("weight", F.lag("weight_raw", lag).over(by_run))
 
 
@@ -70,7 +70,7 @@ def weights_preview(lagged: DataFrame, run_id: int | None, n: int = 5) -> DataFr
     """The first ``n`` forecast days of one run (a top-k report: the limit is the feature)."""
     rows = lagged.where(F.col("run_id") == F.lit(run_id)) if run_id is not None \
         else lagged.limit(0)
-    return (rows.orderBy("date", "ticker").limit(n)
+    return (rows.orderBy(by_date(), "ticker").limit(n)
             .select("date", "forecasted_vol", "weight_raw", "weight"))
 
 
@@ -88,7 +88,7 @@ def cap_usage(weights: DataFrame) -> DataFrame:
 
 def weight_turnover(lagged: DataFrame) -> DataFrame:
     """Day-to-day change of the traded weight per run: a trading-activity proxy."""
-    by_run = Window.partitionBy(*RUN_KEYS).orderBy("date")
+    by_run = Window.partitionBy(*RUN_KEYS).orderBy(by_date())
     traded = lagged.where(F.col("weight").isNotNull())
     step = F.abs(F.col("weight") - F.lag("weight").over(by_run))
     return (traded.select(*RUN_KEYS, "weight", step.alias("_step"))
