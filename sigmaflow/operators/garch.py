@@ -90,16 +90,16 @@ def recursion_forecast(window_col, omega_pct, alpha, beta):
 
 
 def garch_forecast_fixed(prices: DataFrame, window: int = WINDOW, omega: float = FIXED_OMEGA,
-                         alpha: float = FIXED_ALPHA, beta: float = FIXED_BETA) -> DataFrame:
+                         alpha: float = FIXED_ALPHA, beta: float = FIXED_BETA,
+                         **kw) -> DataFrame:
     """One-day forecast for every forecast day with given parameters (percent units).
 
-    No variance carries between days: each day's recursion restarts on its own window.
+    No variance carries between days: each day's recursion restarts on its own
+    window. Runs on the same blocks as the walk-forward fit, one vectorized pass per
+    block; ``recursion_forecast`` states the same computation as a column expression.
     """
-    _, vol = recursion_forecast(F.col("window"), omega, alpha, beta)
-    return (walk_forward_windows(prices, window)
-            .select("ticker", "date", vol.alias("forecasted_vol"),
-                    F.lit(omega / SCALE ** 2).alias("omega"),
-                    F.lit(alpha).alias("alpha"), F.lit(beta).alias("beta")))
+    out = fit_walk_forward(prices, window, 1, fixed=(omega, alpha, beta), **kw)
+    return out.select("ticker", "date", "forecasted_vol", "omega", "alpha", "beta")
 
 
 def block_days(refit_every: int, target: int = TARGET_BLOCK_DAYS) -> int:
@@ -122,8 +122,12 @@ FIT_SCHEMA = T.StructType([
 ])
 
 
-def _fit_block_fn(window: int, refit_every: int, block: int):
-    """The grouped UDF that fits and forecasts one (ticker, block)."""
+def _fit_block_fn(window: int, refit_every: int, block: int, fixed=None):
+    """The grouped UDF that fits and forecasts one (ticker, block).
+
+    With ``fixed`` (omega in percent units, alpha, beta) nothing is fitted and every
+    day's forecast uses those parameters.
+    """
     def fit_block(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("i")
         idx = pdf["i"].to_numpy()
@@ -138,7 +142,12 @@ def _fit_block_fn(window: int, refit_every: int, block: int):
         cols = days - window - i0
         steps = days - window
         refit = (steps % refit_every) == 0
-        w, a, be, ll, ok = garch_kernel.fit(views[cols[refit]].T)
+        if fixed is None:
+            w, a, be, ll, ok = garch_kernel.fit(views[cols[refit]].T)
+        else:
+            k = int(refit.sum())
+            w, a, be = (np.full(k, float(v)) for v in fixed)
+            ll, ok = np.full(k, np.nan), np.ones(k, dtype=bool)
         owner = np.cumsum(refit) - 1
         wd, ad, bd = w[owner], a[owner], be[owner]
         with np.errstate(all="ignore"):
@@ -169,10 +178,12 @@ def _fit_partitions(spark: SparkSession, partitions: int | None) -> int:
 
 
 def fit_walk_forward(prices: DataFrame, window: int = WINDOW, refit_every: int = 1,
-                     block: int | None = None, partitions: int | None = None) -> DataFrame:
+                     block: int | None = None, partitions: int | None = None,
+                     fixed: tuple[float, float, float] | None = None) -> DataFrame:
     """All forecast days with fitted parameters, forecast, convergence and likelihood.
 
     Tickers with ``n <= window`` returns give no rows (see ``returns.history_check``).
+    With ``fixed`` parameters (percent units) nothing is fitted.
     """
     _check_refit(refit_every)
     B = block or block_days(refit_every)
@@ -188,7 +199,7 @@ def fit_walk_forward(prices: DataFrame, window: int = WINDOW, refit_every: int =
     return (rows.select("ticker", "block", "i", "n", "date", "log_return")
             .repartition(k, "ticker", "block")
             .groupBy("ticker", "block")
-            .applyInPandas(_fit_block_fn(window, refit_every, B), FIT_SCHEMA))
+            .applyInPandas(_fit_block_fn(window, refit_every, B, fixed), FIT_SCHEMA))
 
 
 WALK_FORWARD_COLUMNS = ["ticker", "date", "forecasted_vol", "omega", "alpha", "beta",
