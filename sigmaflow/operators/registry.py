@@ -213,3 +213,16 @@ UNION ALL SELECT 'vol_forecasts', 'orphan_run',
 UNION ALL SELECT 'vol_forecasts', 'null_key',
        count(*) FILTER (WHERE run_id IS NULL OR ticker IS NULL OR date IS NULL) FROM vol_forecasts
 """
+
+RUN_REGISTER_SQL = """
+WITH o AS (
+  SELECT run_id, min(ticker) AS ticker, min(date) AS start_date, max(date) AS end_date
+  FROM vol_forecasts WHERE run_id NOT IN (SELECT run_id FROM backtest_runs) GROUP BY run_id
+)
+SELECT ((SELECT coalesce(max(run_id), 0) FROM backtest_runs) + row_number() OVER (ORDER BY run_id))::BIGINT
+         AS run_id,
+       ticker, 756 AS window_size, 1 AS refit_every, start_date, end_date,
+       NULL::DOUBLE AS target_vol, NULL::DOUBLE AS weight_clip,
+       TIMESTAMP '2027-01-01 00:00:00' AS created_at
+FROM o
+"""
