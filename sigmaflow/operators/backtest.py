@@ -38,7 +38,10 @@ def _sized(forecasts: DataFrame, runs: DataFrame, run_ids: list[int] | None) ->
         # A literal filter reaches the Parquet scan of the forecasts and the registry.
         f = f.where(F.col("run_id").isin(run_ids))
         runs = runs.where(F.col("run_id").isin(run_ids))
-    return sizing.registered_forecasts(f, runs)
+    # Partitioned like the prices table, so copy removal and the join to prices
+    # share one exchange and the prices side (already hash-partitioned on
+    # (ticker, date) by its own aggregate) needs none.
+    return sizing.registered_forecasts(f, runs, by=("ticker", "date"))
 
 
 def daily_rows(forecasts: DataFrame, runs: DataFrame, prices: DataFrame,
@@ -176,7 +179,8 @@ def vol_target_sweep(forecasts: DataFrame, runs: DataFrame, prices: DataFrame,
     the lag is taken once and each daily row fans out over the grid after the
     exchange; the grid's windows share the ``(run_id, ticker)`` partitioning.
     """
-    f = sizing.distinct_forecasts(forecasts).join(runs.select("run_id"), "run_id", "inner")
+    f = (sizing.distinct_forecasts(forecasts, by=("ticker", "date"))
+         .join(runs.select("run_id"), "run_id", "inner"))
     priced = f.join(prices.select("ticker", "date", F.col("log_return").alias("_r")),
                     ["ticker", "date"], "left")
     by_run = Window.partitionBy(*RUN_KEYS).orderBy(by_date())
@@ -285,7 +289,7 @@ def drawdown_episodes(drawdowns: DataFrame) -> DataFrame:
 def forecast_loss_report(forecasts: DataFrame, runs: DataFrame, prices: DataFrame,
                          naive: DataFrame) -> DataFrame:
     """Forecast accuracy against squared returns (MSE and QLIKE), and the naive forecast's."""
-    f = (sizing.registered_forecasts(forecasts, runs)
+    f = (sizing.registered_forecasts(forecasts, runs, by=("ticker", "date"))
          .where(F.col("forecasted_vol") > 0)
          .join(prices.select("ticker", "date", "log_return"), ["ticker", "date"], "inner")
          .join(naive.where(F.col("naive_vol") > 0).select("ticker", "date", "naive_vol"),

@@ -21,7 +21,7 @@ def persistence():
 
 def nonstationary_dates(forecasts: DataFrame) -> DataFrame:
     """Forecast days whose persistence ``alpha + beta`` is at or above one."""
-    return (distinct_forecasts(forecasts)
+    return (distinct_forecasts(forecasts, by=("run_id",))
             .select("run_id", "ticker", "date", "alpha", "beta", persistence().alias("persistence"))
             .where(F.col("persistence") >= 1.0))
 
@@ -30,7 +30,7 @@ def garch_report(forecasts: DataFrame) -> DataFrame:
     """Per run: dates, counts, refits, forecast level and extremes, latest forecast,
     mean parameters."""
     fv = F.col("forecasted_vol")
-    return distinct_forecasts(forecasts).groupBy("run_id").agg(
+    return distinct_forecasts(forecasts, by=("run_id",)).groupBy("run_id").agg(
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
         F.count(F.lit(1)).alias("n_forecasts"),
@@ -46,14 +46,14 @@ def garch_report(forecasts: DataFrame) -> DataFrame:
 
 def stationarity_check(forecasts: DataFrame) -> DataFrame:
     """Per run: forecast days with explosive persistence, and whether there are none."""
-    return (distinct_forecasts(forecasts).groupBy("run_id")
+    return (distinct_forecasts(forecasts, by=("run_id",)).groupBy("run_id")
             .agg(count_if(persistence() >= 1.0).alias("n_nonstationary"))
             .withColumn("passed", F.col("n_nonstationary") == 0))
 
 
 def parameter_stability(forecasts: DataFrame) -> DataFrame:
     """Per run: how far alpha, beta and persistence move between consecutive refits."""
-    refits = distinct_forecasts(forecasts).where(F.col("refit_day"))
+    refits = distinct_forecasts(forecasts, by=("run_id",)).where(F.col("refit_day"))
     by_run = Window.partitionBy("run_id").orderBy(by_date(), "ticker")
     moves = refits.select(
         "run_id",
@@ -70,7 +70,7 @@ def parameter_stability(forecasts: DataFrame) -> DataFrame:
 def forecast_vol_quantiles(forecasts: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate 10th, 50th and 90th percentiles of each run's forecast volatility."""
     q = F.percentile_approx("forecasted_vol", [0.10, 0.50, 0.90], accuracy)
-    return (distinct_forecasts(forecasts).where(F.col("forecasted_vol").isNotNull())
+    return (distinct_forecasts(forecasts, by=("run_id",)).where(F.col("forecasted_vol").isNotNull())
             .groupBy("run_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("run_id", "n", F.col("_q")[0].alias("p10"), F.col("_q")[1].alias("p50"),
                     F.col("_q")[2].alias("p90")))

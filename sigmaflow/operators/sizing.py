@@ -18,8 +18,16 @@ POSITION_LAG = 1
 RUN_KEYS = ["run_id", "ticker"]
 
 
-def distinct_forecasts(forecasts: DataFrame) -> DataFrame:
-    """Stored forecasts with exact copies removed (copies share their key)."""
+def distinct_forecasts(forecasts: DataFrame, by: tuple[str, ...] | None = None) -> DataFrame:
+    """Stored forecasts with exact copies removed (copies share their key).
+
+    ``by`` names the key of the next operator (a window or aggregate per run, or the
+    join to prices on ``(ticker, date)``): partitioning on it first lets the copy
+    removal and that operator share one exchange. A run's forecasts are bounded by
+    the calendar, so partitioning by run never concentrates data.
+    """
+    if by:
+        forecasts = forecasts.repartition(*by)
     return forecasts.dropDuplicates(["run_id", "ticker", "date"])
 
 
@@ -37,13 +45,14 @@ def raw_weight(forecast: Column, target: Column, clip: Column) -> Column:
         F.least(F.try_divide(target, forecast), clip))
 
 
-def registered_forecasts(forecasts: DataFrame, runs: DataFrame) -> DataFrame:
+def registered_forecasts(forecasts: DataFrame, runs: DataFrame,
+                         by: tuple[str, ...] | None = tuple(RUN_KEYS)) -> DataFrame:
     """Distinct forecasts of registered runs with their target volatility and cap.
 
     The registry has one row per run and is tiny; the planner broadcasts it on its
     measured size and falls back to a shuffle join beyond the threshold.
     """
-    return distinct_forecasts(forecasts).join(run_sizing(runs), "run_id", "inner")
+    return distinct_forecasts(forecasts, by).join(run_sizing(runs), "run_id", "inner")
 
 
 def vol_target_weights(forecasts: DataFrame, runs: DataFrame) -> DataFrame:
