@@ -1,4 +1,4 @@
-"""Composition of reference SQL texts from shared common table expressions."""
+"""Composition of SQL texts from shared common table expressions."""
 
 from __future__ import annotations
 

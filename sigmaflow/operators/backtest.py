@@ -327,7 +327,8 @@ def run_coverage(forecasts: DataFrame, runs: DataFrame, prices: DataFrame,
                     "first_evaluated"))
 
 
-# Reference SQL (DuckDB). ``q`` is the prices table and ``lw`` the lagged weights.
+# The backtest queries as DuckDB SQL, for tests. ``q`` is the prices table and ``lw`` the
+# lagged weights.
 DAILY_ROWS_SQL = """
 SELECT lw.run_id, lw.ticker, lw.date, lw.weight, q.log_return AS bh_log_return,
        CASE WHEN 1 + lw.weight * (exp(q.log_return) - 1) > 0

@@ -173,8 +173,9 @@ def _fit_block_fn(window: int, refit_every: int, block: int, fixed=None):
 def _fit_partitions(spark: SparkSession, partitions: int | None) -> int:
     ship_package(spark)
     # The data is small and the work heavy: size the exchange by cores, not bytes,
-    # or adaptive coalescing would pack all fits into a handful of tasks.
-    return partitions or max(8, spark.sparkContext.defaultParallelism * 4)
+    # or adaptive coalescing would pack all fits into a handful of tasks. Several
+    # tasks per core even out blocks whose fits take longer (boundary optima).
+    return partitions or max(8, spark.sparkContext.defaultParallelism * 8)
 
 
 def fit_walk_forward(prices: DataFrame, window: int = WINDOW, refit_every: int = 1,

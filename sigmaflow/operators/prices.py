@@ -159,7 +159,7 @@ def close_log_returns(scan: DataFrame, keep_undefined: bool = False) -> DataFram
     return out.where(F.col("log_return").isNotNull())
 
 
-# Reference SQL (DuckDB) for the prices table over the landed ``bars`` view.
+# The prices table as DuckDB SQL over the landed ``bars`` view, for tests.
 PRICES_SQL = """
 WITH cleaned AS (
   SELECT DISTINCT upper(trim(ticker)) AS ticker, date, open, high, low, close, volume,
@@ -177,7 +177,7 @@ FROM valid
 QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY fetched_at DESC, batch_id DESC) = 1
 """
 
-# Reference SQL (DuckDB) for the clean latest bars of all tickers and dates.
+# The clean latest bars of all tickers and dates as DuckDB SQL, for tests.
 OHLCV_SQL = """
 WITH cleaned AS (
   SELECT upper(trim(ticker)) AS ticker, date,

@@ -134,7 +134,7 @@ def run_delete_cascade(runs: DataFrame, forecasts: DataFrame,
 
 
 def integrity_check(bars: DataFrame, runs: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """Violations of the store's key, not-null, reference and length rules.
+    """Violations of the store's key, not-null, foreign-key and length rules.
 
     Always eight rows, one per (table, rule). Lengths count characters.
     """

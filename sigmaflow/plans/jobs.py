@@ -155,8 +155,11 @@ def forecast_job(spark: SparkSession, prices: DataFrame, out_dir: str,
 
 
 def forecast_job_query(spark: SparkSession, root: str) -> DataFrame:
-    q = px.prices(Tables(spark, root).bars)
-    return forecast_job(spark, q, shared_dir(spark, "forecast")).forecasts
+    out = shared_dir(spark, "forecast")
+    # Store the prices table once: every wave and the final join read it back.
+    px.write_prices(px.prices(Tables(spark, root).bars), f"{out}/prices")
+    q = spark.read.schema(schemas.PRICES).parquet(f"{out}/prices")
+    return forecast_job(spark, q, out).forecasts
 
 
 # -- backtest ----------------------------------------------------------------

@@ -182,7 +182,7 @@ def export_line_quarantine(lines: DataFrame) -> DataFrame:
             .select("file_id", "path", "line_no", "reason"))
 
 
-# Reference SQL (DuckDB) over the raw ``export_lines`` view.
+# The export loaders as DuckDB SQL over the raw ``export_lines`` view, for tests.
 _LINES_SQL = """
 l AS (
   SELECT DISTINCT file_id, path, line_no,

@@ -88,7 +88,7 @@ def test_ohlcv_scan_filters_and_fails_when_empty(spark):
         px.ohlcv_scan(b, tickers=["ZZZ"])
 
 
-def test_prices_match_reference_sql(spark, data_dir):
+def test_prices_match_the_same_query_in_sql(spark, data_dir):
     import duckdb
     root = f"{data_dir}/sf0.001"
     from sigmaflow.sources.tables import Tables
