@@ -102,9 +102,33 @@ def garch_forecast_fixed(prices: DataFrame, window: int = WINDOW, omega: float =
     return out.select("ticker", "date", "forecasted_vol", "omega", "alpha", "beta")
 
 
+# Every ANCHOR_SPACING-th refit (by step, so independent of block boundaries) is
+# fitted from the starting grid; the refits in between start from their anchor's
+# optimum, a day or a few days away, and converge in a few Newton steps.
+ANCHOR_SPACING = 10
+
+
 def block_days(refit_every: int, target: int = TARGET_BLOCK_DAYS) -> int:
-    """Forecast days per block: a multiple of the refit interval near ``target``."""
-    return refit_every * max(1, round(target / refit_every))
+    """Forecast days per block: a multiple of the anchor spacing near ``target``."""
+    unit = refit_every * ANCHOR_SPACING
+    return unit * max(1, round(target / unit))
+
+
+def fit_refits(x2: np.ndarray, steps: np.ndarray, refit_every: int):
+    """Fit the refit windows ``x2`` (columns) at the given steps, anchors first."""
+    anchor = (steps % (refit_every * ANCHOR_SPACING)) == 0
+    if not anchor[0]:
+        anchor[0] = True
+    w, a, b, ll, ok = (np.empty(len(steps)), np.empty(len(steps)), np.empty(len(steps)),
+                       np.empty(len(steps)), np.empty(len(steps), dtype=bool))
+    idx = np.flatnonzero(anchor)
+    w[idx], a[idx], b[idx], ll[idx], ok[idx] = garch_kernel.fit(x2[:, idx])
+    rest = np.flatnonzero(~anchor)
+    if rest.size:
+        owner = idx[np.searchsorted(idx, rest, side="right") - 1]
+        w[rest], a[rest], b[rest], ll[rest], ok[rest] = garch_kernel.fit(
+            x2[:, rest], start=(w[owner], a[owner], b[owner]))
+    return w, a, b, ll, ok
 
 
 FIT_SCHEMA = T.StructType([
@@ -143,7 +167,7 @@ def _fit_block_fn(window: int, refit_every: int, block: int, fixed=None):
         steps = days - window
         refit = (steps % refit_every) == 0
         if fixed is None:
-            w, a, be, ll, ok = garch_kernel.fit(views[cols[refit]].T)
+            w, a, be, ll, ok = fit_refits(views[cols[refit]].T, steps[refit], refit_every)
         else:
             k = int(refit.sum())
             w, a, be = (np.full(k, float(v)) for v in fixed)
@@ -190,6 +214,9 @@ def fit_walk_forward(prices: DataFrame, window: int = WINDOW, refit_every: int =
     B = block or block_days(refit_every)
     if B % refit_every:
         raise ValueError("block must be a multiple of refit_every")
+    # Anchors sit at fixed steps; blocks that are not a multiple of their spacing
+    # still work (each block's first refit becomes an anchor) but then results may
+    # differ in the last digits with the block size.
     i, n = F.col("i"), F.col("n")
     first_block = F.greatest(F.lit(0), F.floor((i - F.lit(window)) / F.lit(B)))
     last_block = F.least(F.floor(i / F.lit(B)), F.floor((n - F.lit(window + 1)) / F.lit(B)))
