@@ -212,11 +212,12 @@ def fit_walk_forward(prices: DataFrame, window: int = WINDOW, refit_every: int =
     """
     _check_refit(refit_every)
     B = block or block_days(refit_every)
+    if fixed is None and B % (refit_every * ANCHOR_SPACING):
+        # Anchors sit at fixed steps; a block that cut between them would start its
+        # first refit from the grid and could settle on another local maximum.
+        raise ValueError(f"block must be a multiple of {refit_every * ANCHOR_SPACING}")
     if B % refit_every:
         raise ValueError("block must be a multiple of refit_every")
-    # Anchors sit at fixed steps; blocks that are not a multiple of their spacing
-    # still work (each block's first refit becomes an anchor) but then results may
-    # differ in the last digits with the block size.
     i, n = F.col("i"), F.col("n")
     first_block = F.greatest(F.lit(0), F.floor((i - F.lit(window)) / F.lit(B)))
     last_block = F.least(F.floor(i / F.lit(B)), F.floor((n - F.lit(window + 1)) / F.lit(B)))

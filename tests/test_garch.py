@@ -44,7 +44,7 @@ def test_fixed_forecast_matches_column_recursion(spark):
 def test_walk_forward_forecasts_follow_their_own_parameters(spark):
     rets = simulated(140, 2)
     q = prices_frame(spark, "AAA", rets)
-    rows = garch.fit_walk_forward(q, window=100, refit_every=4, block=8).orderBy("date").collect()
+    rows = garch.fit_walk_forward(q, window=100, refit_every=4, block=40).orderBy("date").collect()
     assert len(rows) == 40
     assert [r.refit_day for r in rows[:5]] == [True, False, False, False, True]
     for i, r in enumerate(rows):
@@ -60,10 +60,12 @@ def test_walk_forward_forecasts_follow_their_own_parameters(spark):
 
 
 def test_results_do_not_depend_on_block_size_or_other_tickers(spark):
+    with pytest.raises(ValueError):
+        garch.fit_walk_forward(prices_frame(spark, "AAA", [0.01] * 20), 10, 2, block=6)
     a = prices_frame(spark, "AAA", simulated(130, 3))
     b = prices_frame(spark, "BBB", simulated(125, 4))
-    one = {r.date: r for r in garch.fit_walk_forward(a, 100, 2, block=6).collect()}
-    two = {r.date: r for r in garch.fit_walk_forward(a.unionByName(b), 100, 2, block=10)
+    one = {r.date: r for r in garch.fit_walk_forward(a, 100, 2, block=20).collect()}
+    two = {r.date: r for r in garch.fit_walk_forward(a.unionByName(b), 100, 2, block=40)
            .where(F.col("ticker") == "AAA").collect()}
     assert one.keys() == two.keys()
     for d in one:
@@ -73,11 +75,11 @@ def test_results_do_not_depend_on_block_size_or_other_tickers(spark):
 def test_changing_a_return_changes_no_earlier_forecast(spark):
     rets = simulated(130, 5)
     base = {r.date: r.forecasted_vol for r in
-            garch.fit_walk_forward(prices_frame(spark, "AAA", rets), 100, 1, block=10).collect()}
+            garch.fit_walk_forward(prices_frame(spark, "AAA", rets), 100, 1, block=20).collect()}
     changed = list(rets)
     changed[115] *= 5
     after = {r.date: r.forecasted_vol for r in
-             garch.fit_walk_forward(prices_frame(spark, "AAA", changed), 100, 1, block=10).collect()}
+             garch.fit_walk_forward(prices_frame(spark, "AAA", changed), 100, 1, block=20).collect()}
     dates = sorted(base)
     cut = dates.index(sorted(base)[115 - 100])
     for d in dates[:cut + 1]:
