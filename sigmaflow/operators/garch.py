@@ -102,21 +102,27 @@ def garch_forecast_fixed(prices: DataFrame, window: int = WINDOW, omega: float =
     return out.select("ticker", "date", "forecasted_vol", "omega", "alpha", "beta")
 
 
-# Every ANCHOR_SPACING-th refit (by step, so independent of block boundaries) is
+# Refits about ANCHOR_DAYS apart (by step, so independent of block boundaries) are
 # fitted from the starting grid; the refits in between start from their anchor's
-# optimum, a day or a few days away, and converge in a few Newton steps.
-ANCHOR_SPACING = 10
+# optimum a few days earlier and converge in a few Newton steps. With refits that
+# far apart or more, every refit is an anchor.
+ANCHOR_DAYS = 10
+
+
+def anchor_unit(refit_every: int) -> int:
+    """Steps between anchors: a multiple of the refit interval near ``ANCHOR_DAYS``."""
+    return refit_every * max(1, ANCHOR_DAYS // refit_every)
 
 
 def block_days(refit_every: int, target: int = TARGET_BLOCK_DAYS) -> int:
-    """Forecast days per block: a multiple of the anchor spacing near ``target``."""
-    unit = refit_every * ANCHOR_SPACING
+    """Forecast days per block: a multiple of the anchor unit near ``target``."""
+    unit = anchor_unit(refit_every)
     return unit * max(1, round(target / unit))
 
 
 def fit_refits(x2: np.ndarray, steps: np.ndarray, refit_every: int):
     """Fit the refit windows ``x2`` (columns) at the given steps, anchors first."""
-    anchor = (steps % (refit_every * ANCHOR_SPACING)) == 0
+    anchor = (steps % anchor_unit(refit_every)) == 0
     if not anchor[0]:
         anchor[0] = True
     w, a, b, ll, ok = (np.empty(len(steps)), np.empty(len(steps)), np.empty(len(steps)),
@@ -212,10 +218,10 @@ def fit_walk_forward(prices: DataFrame, window: int = WINDOW, refit_every: int =
     """
     _check_refit(refit_every)
     B = block or block_days(refit_every)
-    if fixed is None and B % (refit_every * ANCHOR_SPACING):
+    if fixed is None and B % anchor_unit(refit_every):
         # Anchors sit at fixed steps; a block that cut between them would start its
         # first refit from the grid and could settle on another local maximum.
-        raise ValueError(f"block must be a multiple of {refit_every * ANCHOR_SPACING}")
+        raise ValueError(f"block must be a multiple of {anchor_unit(refit_every)}")
     if B % refit_every:
         raise ValueError("block must be a multiple of refit_every")
     i, n = F.col("i"), F.col("n")
