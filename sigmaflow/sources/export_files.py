@@ -252,3 +252,22 @@ r AS (
 )
 SELECT file_id, path, line_no, reason FROM r WHERE reason IS NOT NULL
 """
+
+FORECAST_EXPORT_LOAD_SQL = f"""
+WITH {_LINES_SQL},
+rows AS (
+  SELECT file_id, path, ticker, date, {_num('forecasted_vol')}, {_num('omega')}, {_num('alpha')},
+         {_num('beta')}, {_num('persistence')},
+         CASE lower(trim(f[list_position(names, 'refit_day')]))
+              WHEN 'true' THEN true WHEN 'false' THEN false END AS refit_day
+  FROM ok WHERE path LIKE '%garch_forecasts.csv'
+),
+files AS (
+  SELECT file_id, (SELECT coalesce(max(run_id), 0) FROM backtest_runs)
+                  + row_number() OVER (ORDER BY path, file_id) AS run_id
+  FROM (SELECT DISTINCT file_id, path FROM rows)
+)
+SELECT files.run_id::BIGINT AS run_id, ticker, date, forecasted_vol, omega, alpha, beta, persistence,
+       refit_day
+FROM rows JOIN files USING (file_id)
+"""
