@@ -62,3 +62,28 @@ class Tables:
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
+
+
+STORE_SCHEMAS = {
+    "bars": schemas.BARS,
+    "prices": schemas.PRICES_WITH_PROVENANCE,
+    "backtest_runs": schemas.RUNS,
+    "vol_forecasts": schemas.FORECASTS,
+}
+
+
+def create_tables(spark: SparkSession, root: str) -> list[str]:
+    """Create each stored table as an empty typed dataset unless it already exists.
+
+    Returns the names of the tables created. Existing data is never touched
+    (``ignore`` mode).
+    """
+    from sigmaflow.session import path_exists
+
+    made = []
+    for name, schema in STORE_SCHEMAS.items():
+        path = f"{root.rstrip('/')}/{name}.parquet"
+        if not path_exists(spark, path):
+            spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+            made.append(name)
+    return made
