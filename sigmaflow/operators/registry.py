@@ -8,9 +8,10 @@ visible, so a failure never leaves half a run behind.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from sigmaflow.functions.columns import clean_ticker, count_if
+from sigmaflow.operators.calendar import ordered_positions
 from sigmaflow.operators import sizing
 from sigmaflow.schemas import RUN_METRICS, RUNS
 
@@ -41,14 +42,14 @@ def run_register(forecasts: DataFrame, runs: DataFrame, created_at: str,
                  window_size: int = 756, refit_every: int = 1) -> DataFrame:
     """New registry rows for orphan forecasts: fresh ids above every existing one.
 
-    Ids are assigned by old run id ascending. The ranking runs over one row per
-    orphan run, a registry-sized table.
+    Ids are assigned by old run id ascending.
     """
     base = latest_run_id(runs) or 0
-    orphans = orphan_runs(forecasts, runs)
-    rank = F.row_number().over(Window.orderBy("run_id"))
+    # Ranks by old id, numbered per block of 2^20 ids: no task sees all orphans.
+    orphans = ordered_positions(orphan_runs(forecasts, runs), ["run_id"],
+                                F.shiftright(F.col("run_id"), 20))
     return (orphans.select(
-        (F.lit(base) + rank).cast("bigint").alias("run_id"),
+        (F.lit(base) + F.col("pos") + 1).cast("bigint").alias("run_id"),
         F.col("run_id").alias("old_run_id"), "ticker",
         F.lit(window_size).cast("int").alias("window_size"),
         F.lit(refit_every).cast("int").alias("refit_every"),

@@ -12,7 +12,9 @@ then picked by its position in the header with built-in expressions, so parsing
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
+
+from sigmaflow.operators.calendar import ordered_positions
 
 BOM = "\ufeff"
 NUMERIC_PRICE_FIELDS = ["open", "high", "low", "close", "log_return"]
@@ -125,9 +127,14 @@ def forecast_export_load(lines: DataFrame, runs: DataFrame, next_run_id: int,
                     _refit_flag(F.col("_f_refit_day")).alias("refit_day"))
     files = rows.groupBy("file_id", "path", "ticker").agg(
         F.min("date").alias("start_date"), F.max("date").alias("end_date"))
-    # One row per file: the numbering window sees a registry-sized table.
-    files = files.withColumn("run_id", (F.lit(next_run_id) - 1 + F.row_number().over(
-        Window.orderBy("path", "file_id"))).cast("bigint"))
+    # Path order, numbered per ticker folder: a path's folder prefix (or the path
+    # itself outside landing/) sorts exactly as the paths do, so no task sees
+    # every file.
+    prefix = F.regexp_extract(F.col("path"), r"^(landing/[^/]+/)", 1)
+    folder = F.when(prefix != "", prefix).otherwise(F.col("path"))
+    files = (ordered_positions(files, ["path", "file_id"], folder)
+             .withColumn("run_id", (F.lit(next_run_id) + F.col("pos")).cast("bigint"))
+             .drop("pos"))
     forecasts = rows.join(files.select("file_id", "run_id"), "file_id", "inner").select(
         "run_id", "ticker", "date", "forecasted_vol", "omega", "alpha", "beta", "persistence",
         "refit_day")

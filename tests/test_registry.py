@@ -92,3 +92,11 @@ def test_integrity_check_counts_one_violation_of_each_rule(spark):
     assert out[("vol_forecasts", "duplicate_key")] == 1
     assert out[("vol_forecasts", "orphan_run")] == 1
     assert out[("vol_forecasts", "null_key")] == 0
+
+
+def test_register_numbers_orphans_across_id_blocks(spark):
+    r = runs(spark, [(1, "AAA", 756, 1, None, None)])
+    big = 3 * 2 ** 20 + 7
+    f = forecasts(spark, [(big, "BBB", 1), (9, "CCC", 2), (2 ** 20, "DDD", 3)])
+    new = registry.run_register(f, r, "2027-01-01 00:00:00").orderBy("run_id").collect()
+    assert [(x.run_id, x.old_run_id) for x in new] == [(2, 9), (3, 2 ** 20), (4, big)]
