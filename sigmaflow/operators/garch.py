@@ -16,11 +16,9 @@ a third of all rows simply yields more blocks.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
 
 from sigmaflow.functions import garch_kernel
 from sigmaflow.functions.columns import by_date, SQRT_TRADING_DAYS
@@ -74,9 +72,7 @@ def recursion_forecast(window_col, omega_pct, alpha, beta):
     Built from ``aggregate`` over the window array, so it runs in the JVM with no
     Python worker. ``omega_pct`` is in percent units squared.
     """
-    w, a, b = F.lit(omega_pct) if not hasattr(omega_pct, "alias") else omega_pct, \
-        F.lit(alpha) if not hasattr(alpha, "alias") else alpha, \
-        F.lit(beta) if not hasattr(beta, "alias") else beta
+    w, a, b = (v if isinstance(v, Column) else F.lit(float(v)) for v in (omega_pct, alpha, beta))
     xs = F.transform(window_col, lambda r: r * F.lit(SCALE))
     m2 = F.aggregate(xs, F.lit(0.0), lambda acc, x: acc + x * x) / F.size(xs)
     h0 = w + (a + b) * m2

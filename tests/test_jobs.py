@@ -4,9 +4,8 @@ import os
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from helpers import FETCH, bars, days, prices_frame
+from helpers import bars, days, prices_frame
 from sigmaflow import schemas
 from sigmaflow.plans import jobs
 from sigmaflow.sources import csv_sink

@@ -2,7 +2,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from helpers import FETCH, bars, days, series_bars
 from sigmaflow.operators import prices as px
