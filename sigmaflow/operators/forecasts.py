@@ -111,24 +111,25 @@ def window_log_likelihood(forecasts: DataFrame, runs: DataFrame, prices: DataFra
     date or a parameter is NULL.
     """
     reg = runs.select("run_id", "window_size")
-    refits = (distinct_forecasts(forecasts).where(F.col("refit_day"))
-              .join(reg, "run_id", "inner")
-              .withColumn("_key", F.monotonically_increasing_id()))
+    refits = (distinct_forecasts(forecasts, by=("run_id",)).where(F.col("refit_day"))
+              .join(reg, "run_id", "inner"))
     numbered = _numbered_for(prices, refits.select("ticker").distinct())
-    located = refits.join(garch.as_of_positions(numbered, refits), "_key", "left")
-    targets = located.select(F.col("_key").alias("target_id"), "ticker", "as_of",
-                             "window_size", (F.col("omega") * F.lit(garch.SCALE ** 2))
-                             .alias("omega_pct"), "alpha", "beta")
+    located = refits.join(garch.as_of_positions(numbered, refits), ["ticker", "date"], "left")
+    targets = located.select("run_id", "ticker", "date", "as_of", "window_size",
+                             (F.col("omega") * F.lit(garch.SCALE ** 2)).alias("omega_pct"),
+                             "alpha", "beta")
     scored = garch.evaluate_windows(numbered, targets, _max_window(runs), block)
-    return (located.join(scored, located["_key"] == scored["target_id"], "left")
-            .select("run_id", "ticker", "date", "log_likelihood"))
+    return (refits.select("run_id", "ticker", "date")
+            .join(scored.select("run_id", "ticker", "date", "log_likelihood"),
+                  ["run_id", "ticker", "date"], "left"))
 
 
 def next_day_forecast(forecasts: DataFrame, runs: DataFrame, prices: DataFrame,
                       block: int = garch.TARGET_BLOCK_DAYS) -> DataFrame:
     """Next-day volatility of every registered run from its latest stored parameters
     and the ticker's most recent ``window_size`` returns."""
-    f = distinct_forecasts(forecasts).join(runs.select("run_id", "window_size"), "run_id", "inner")
+    f = (distinct_forecasts(forecasts, by=("run_id",))
+         .join(runs.select("run_id", "window_size"), "run_id", "inner"))
     latest = f.groupBy("run_id").agg(F.max_by(F.struct("ticker", "omega", "alpha", "beta",
                                                        "window_size"), F.col("date")).alias("_p"))
     latest = latest.select("run_id", "_p.*")
@@ -138,11 +139,11 @@ def next_day_forecast(forecasts: DataFrame, runs: DataFrame, prices: DataFrame,
     targets = (latest.join(last, "ticker", "left")
                .withColumn("omega_pct", F.col("omega") * F.lit(garch.SCALE ** 2)))
     scored = garch.evaluate_windows(
-        numbered, targets.select(F.col("run_id").alias("target_id"), "ticker", "as_of",
+        numbered, targets.select("run_id", "ticker", F.col("as_of_date").alias("date"), "as_of",
                                  "window_size", "omega_pct", "alpha", "beta"),
         _max_window(runs), block)
-    return (targets.join(scored, targets["run_id"] == scored["target_id"], "left")
-            .select("run_id", "ticker", "as_of_date", "forecasted_vol"))
+    return (targets.select("run_id", "ticker", "as_of_date")
+            .join(scored.select("run_id", "forecasted_vol"), "run_id", "left"))
 
 
 DISTINCT_FORECASTS_SQL = "SELECT DISTINCT * FROM vol_forecasts"

@@ -264,7 +264,8 @@ def convergence_report(fits: DataFrame) -> DataFrame:
 # Evaluating stored parameters on their own windows.
 
 EVAL_SCHEMA = T.StructType([
-    T.StructField("target_id", T.LongType()),
+    T.StructField("run_id", T.LongType()),
+    T.StructField("date", T.DateType()),
     T.StructField("log_likelihood", T.DoubleType()),
     T.StructField("forecasted_vol", T.DoubleType()),
 ])
@@ -273,15 +274,16 @@ EVAL_SCHEMA = T.StructType([
 def _eval_block_fn():
     def evaluate(series: pd.DataFrame, targets: pd.DataFrame) -> pd.DataFrame:
         if targets.empty:
-            return pd.DataFrame({"target_id": [], "log_likelihood": [], "forecasted_vol": []})
+            return pd.DataFrame({"run_id": pd.Series([], dtype="int64"), "date": [],
+                                 "log_likelihood": [], "forecasted_vol": []})
+        targets = targets.reset_index(drop=True)
         series = series.sort_values("i")
         i0 = int(series["i"].iloc[0])
         x2 = (series["log_return"].to_numpy(dtype=np.float64) * SCALE) ** 2
         out_ll = np.full(len(targets), np.nan)
         out_vol = np.full(len(targets), np.nan)
         for W, part in targets.groupby("window_size"):
-            pos = part.index.to_numpy()
-            loc = targets.index.get_indexer(pos)
+            loc = part.index.to_numpy()
             views = np.lib.stride_tricks.sliding_window_view(x2, int(W))
             starts = part["as_of"].to_numpy() - int(W) + 1 - i0
             with np.errstate(all="ignore"):
@@ -290,7 +292,8 @@ def _eval_block_fn():
                                             part["alpha"].to_numpy(), part["beta"].to_numpy())
             out_ll[loc] = ll
             out_vol[loc] = np.sqrt(h) / SCALE * SQRT_TRADING_DAYS
-        return pd.DataFrame({"target_id": targets["target_id"].to_numpy(),
+        return pd.DataFrame({"run_id": targets["run_id"].to_numpy(),
+                             "date": targets["date"].to_numpy(),
                              "log_likelihood": out_ll, "forecasted_vol": out_vol})
     return evaluate
 
@@ -299,12 +302,14 @@ def evaluate_windows(numbered: DataFrame, targets: DataFrame, max_window: int,
                      block: int = TARGET_BLOCK_DAYS, partitions: int | None = None) -> DataFrame:
     """Likelihood and one-step forecast of stored parameters on their own windows.
 
-    ``numbered`` is ``numbered_returns`` output. ``targets`` has ``target_id`` (unique),
-    ``ticker``, ``as_of`` (position of the window's last return), ``window_size``,
-    ``omega_pct``, ``alpha`` and ``beta``; only targets whose window fits
-    (``as_of >= window_size - 1``) with non-NULL parameters are evaluated. Targets
-    are grouped by ``(ticker, block of as_of)``; each series row is sent to the
-    blocks whose windows can contain it and only to blocks that have targets, and
+    ``numbered`` is ``numbered_returns`` output. ``targets`` has ``run_id``, ``ticker``,
+    ``date`` (unique together), ``as_of`` (position of the window's last return),
+    ``window_size``, ``omega_pct``, ``alpha`` and ``beta``; only targets whose window
+    fits (``as_of >= window_size - 1``) with non-NULL parameters are evaluated.
+    Returns ``ticker, run_id, date, log_likelihood, forecasted_vol`` for those.
+
+    Targets are grouped by ``(ticker, block of as_of)``; each series row is sent to
+    the blocks whose windows can contain it and only to blocks that have targets, and
     series and targets meet in one cogrouped pandas UDF per block.
     """
     blk = F.floor(F.col("as_of") / F.lit(block)).cast("int")
@@ -322,32 +327,36 @@ def evaluate_windows(numbered: DataFrame, targets: DataFrame, max_window: int,
               .select("ticker", "block", "i", "log_return"))
     k = _fit_partitions(numbered.sparkSession, partitions)
     left = series.repartition(k, "ticker", "block").groupBy("ticker", "block")
-    right = (valid.select("ticker", "block", "target_id", "as_of", "window_size",
+    right = (valid.select("ticker", "block", "run_id", "date", "as_of", "window_size",
                           "omega_pct", "alpha", "beta")
              .repartition(k, "ticker", "block").groupBy("ticker", "block"))
-    return left.cogroup(right).applyInPandas(_eval_block_fn(), EVAL_SCHEMA)
+    schema = T.StructType([T.StructField("ticker", T.StringType())] + EVAL_SCHEMA.fields)
+
+    def with_ticker(key, series_pdf, targets_pdf):
+        out = _eval_block_fn()(series_pdf, targets_pdf)
+        out.insert(0, "ticker", key[0])
+        return out
+    return left.cogroup(right).applyInPandas(with_ticker, schema)
 
 
 def as_of_positions(numbered: DataFrame, keys: DataFrame) -> DataFrame:
-    """For each row of ``keys`` (``ticker, date`` plus anything), ``as_of``: the position
-    of the ticker's last return dated strictly before ``date`` (NULL if none).
+    """For each distinct ``(ticker, date)`` of ``keys``, ``as_of``: the position of the
+    ticker's last return dated strictly before ``date`` (NULL if none).
 
     An as-of lookup as one window: keys and returns are interleaved per ticker in date
     order (a key sorts before a return of the same date) and each key takes the
     running maximum position seen so far.
     """
-    marks = keys.select("ticker", "date", F.lit(0).alias("_kind"),
-                        F.lit(None).cast("long").alias("_pos"), "_key")
+    marks = keys.select("ticker", "date").distinct().select(
+        "ticker", "date", F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("_pos"))
     rets = numbered.select("ticker", "date", F.lit(1).alias("_kind"),
-                           F.col("i").cast("long").alias("_pos"),
-                           F.lit(None).cast("long").alias("_key"))
+                           F.col("i").cast("long").alias("_pos"))
     upto = (Window.partitionBy("ticker").orderBy(by_date(), "_kind")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    found = (marks.unionByName(rets)
-             .withColumn("as_of", F.max("_pos").over(upto))
-             .where(F.col("_kind") == 0)
-             .select("_key", "as_of"))
-    return found
+    return (marks.unionByName(rets)
+            .withColumn("as_of", F.max("_pos").over(upto))
+            .where(F.col("_kind") == 0)
+            .select("ticker", "date", "as_of"))
 
 
 WALK_FORWARD_WINDOWS_SQL = """
