@@ -104,7 +104,7 @@ def prices_upsert(stored: DataFrame | None, bars: DataFrame) -> DataFrame:
     return merge_latest(stored.select(*PRICE_FIELDS, *PROVENANCE).unionByName(fresh))
 
 
-def write_prices(table: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_prices(table: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a prices table clustered by ticker and sorted by date within each file.
 
     Readers window by ticker in date order, so this layout lets them skip a sort

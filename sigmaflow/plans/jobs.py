@@ -1,8 +1,10 @@
 """Whole jobs: ingestion, baseline volatility, walk-forward forecasting and backtest.
 
-Each job reads its inputs, writes its tables below an output folder and returns the
-written results read back, so later steps read stored data rather than recompute a
-long lineage. Outputs go to new locations; a job never overwrites its own input.
+Each job reads its inputs, writes its tables into a fresh version folder below its
+output folder (``<out>/v=<time>-<id>``) and returns the written results read back,
+so later steps read stored data rather than recompute a long lineage. Nothing is
+ever overwritten or deleted: a rerun writes a newer version, which replaces the
+earlier output for readers that take the latest committed version.
 The ``*_query`` functions run a job over a store folder with its defaults and write
 below the cluster's shared folder (``spark.checkpoint.dir``).
 """
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sigmaflow import schemas
 from sigmaflow.operators import backtest, garch, prices as px, registry, returns, sizing, volatility
-from sigmaflow.session import path_exists, shared_dir
+from sigmaflow.session import committed, new_version, shared_dir
 from sigmaflow.sources import csv_sink
 from sigmaflow.sources.tables import Tables
 
@@ -29,6 +31,7 @@ class IngestResult:
     prices: DataFrame
     quality: DataFrame
     extremes: DataFrame
+    folder: str
 
 
 def ingest_job(spark: SparkSession, bars: DataFrame, out_dir: str,
@@ -51,16 +54,17 @@ def ingest_job(spark: SparkSession, bars: DataFrame, out_dir: str,
         table = table.where(F.col("date") >= F.lit(start).cast("date"))
     if table.isEmpty():
         raise ValueError(f"no bars for tickers={tickers} in [{start}, {end})")
+    out_dir = new_version(out_dir)
     px.write_prices(table, f"{out_dir}/prices")
     stored = spark.read.parquet(f"{out_dir}/prices")
     csv_sink.write_csv_per_ticker(stored, f"{out_dir}/csv", schemas.PRICES_CSV_COLUMNS)
     series = stored.select("ticker", "date", "close", "log_return", F.lit(False).alias("is_first"))
     quality = returns.data_quality_report(series)
     extremes = returns.extreme_returns(stored)
-    quality.write.mode("overwrite").parquet(f"{out_dir}/quality")
-    extremes.write.mode("overwrite").parquet(f"{out_dir}/extremes")
+    quality.write.parquet(f"{out_dir}/quality")
+    extremes.write.parquet(f"{out_dir}/extremes")
     return IngestResult(stored.select(*PRICE_FIELDS), spark.read.parquet(f"{out_dir}/quality"),
-                        spark.read.parquet(f"{out_dir}/extremes"))
+                        spark.read.parquet(f"{out_dir}/extremes"), out_dir)
 
 
 def ingest_job_query(spark: SparkSession, root: str) -> DataFrame:
@@ -83,11 +87,12 @@ def baseline_vol_job(spark: SparkSession, prices: DataFrame, out_dir: str,
         raise ValueError("input has no log_return column")
     keep = [c for c in PRICE_FIELDS if c not in ("ticker", "date")]
     base = volatility.realized_volatility(prices, window, shift, keep=keep)
-    base.write.mode("overwrite").parquet(f"{out_dir}/baseline")
+    out_dir = new_version(out_dir)
+    base.write.parquet(f"{out_dir}/baseline")
     stored = spark.read.parquet(f"{out_dir}/baseline")
     csv_sink.write_csv_per_ticker(stored, f"{out_dir}/csv", schemas.BASELINE_CSV_COLUMNS)
     report = volatility.volatility_report(stored)
-    report.write.mode("overwrite").parquet(f"{out_dir}/report")
+    report.write.parquet(f"{out_dir}/report")
     return BaselineResult(stored, spark.read.parquet(f"{out_dir}/report"))
 
 
@@ -125,16 +130,20 @@ def forecast_job(spark: SparkSession, prices: DataFrame, out_dir: str,
     check = returns.history_check(prices, window, refit_every)
     short = check.where(~F.col("eligible"))
     wave = F.pmod(F.xxhash64("ticker"), F.lit(waves))
+    done = []
     for k in range(waves):
         target = f"{out_dir}/fits/wave={k}"
-        if path_exists(spark, f"{target}/_SUCCESS"):
-            continue
-        part = prices.where(wave == k)
-        (garch.fit_walk_forward(part, window, refit_every, block=block)
-         .write.mode("overwrite").parquet(target))
-    fits = spark.read.parquet(f"{out_dir}/fits").select(*FIT_COLUMNS)
+        attempts = committed(spark, target, "attempt=")
+        if not attempts:
+            attempt = new_version(target).replace("/v=", "/attempt=")
+            (garch.fit_walk_forward(prices.where(wave == k), window, refit_every, block=block)
+             .write.parquet(attempt))
+            attempts = [attempt]
+        done.append(attempts[0])
+    fits = spark.read.schema(garch.FIT_SCHEMA).parquet(*done).select(*FIT_COLUMNS)
+    run_dir = new_version(f"{out_dir}/outputs")
     with_prices = fits.join(prices.select(*PRICE_FIELDS), ["ticker", "date"], "inner")
-    csv_sink.write_csv_per_ticker(with_prices, f"{out_dir}/csv", schemas.FORECASTS_CSV_COLUMNS)
+    csv_sink.write_csv_per_ticker(with_prices, f"{run_dir}/csv", schemas.FORECASTS_CSV_COLUMNS)
     report = fits.groupBy("ticker").agg(
         F.min("date").alias("first_date"), F.max("date").alias("last_date"),
         F.count(F.lit(1)).alias("n_forecasts"),
@@ -148,8 +157,8 @@ def forecast_job(spark: SparkSession, prices: DataFrame, out_dir: str,
         F.count(F.when(F.col("refit_day") & ~F.col("converged"), 1)).alias("n_not_converged"),
         F.min(F.when(F.col("refit_day") & ~F.col("converged"), F.col("date")))
         .alias("first_not_converged"))
-    report.write.mode("overwrite").parquet(f"{out_dir}/report")
-    report = spark.read.parquet(f"{out_dir}/report")
+    report.write.parquet(f"{run_dir}/report")
+    report = spark.read.parquet(f"{run_dir}/report")
     totals = report.agg(F.sum("n_nonstationary"), F.sum("n_not_converged")).first()
     return ForecastResult(fits, short, report, int(totals[0] or 0), int(totals[1] or 0))
 
@@ -190,16 +199,17 @@ def backtest_job(spark: SparkSession, runs: DataFrame, forecasts: DataFrame, pri
         current["weight_clip"] if current and current["weight_clip"] is not None
         else sizing.DEFAULT_WEIGHT_CLIP)
     configured = registry.run_set_config(runs, run, t, c)
-    configured.write.mode("overwrite").parquet(f"{out_dir}/runs_configured")
+    out_dir = new_version(out_dir)
+    configured.write.parquet(f"{out_dir}/runs_configured")
     configured = spark.read.parquet(f"{out_dir}/runs_configured")
     weighted = registry.forecasts_add_weights(forecasts, configured, run)
-    weighted.write.mode("overwrite").partitionBy("run_id").parquet(f"{out_dir}/vol_forecasts")
+    weighted.write.partitionBy("run_id").parquet(f"{out_dir}/vol_forecasts")
     daily = backtest.daily_rows(forecasts, configured, prices, [run])
     scored = backtest.score_daily(daily)
-    scored.write.mode("overwrite").parquet(f"{out_dir}/scores")
+    scored.write.parquet(f"{out_dir}/scores")
     scored = spark.read.parquet(f"{out_dir}/scores")
     stored_runs = registry.run_store_metrics(configured, scored, run)
-    stored_runs.write.mode("overwrite").parquet(f"{out_dir}/backtest_runs")
+    stored_runs.write.parquet(f"{out_dir}/backtest_runs")
     report = backtest.backtest_report(scored, configured, run)
     return BacktestResult(report, spark.read.parquet(f"{out_dir}/backtest_runs"),
                           spark.read.parquet(f"{out_dir}/vol_forecasts"))
@@ -215,9 +225,10 @@ def backtest_job_query(spark: SparkSession, root: str) -> DataFrame:
 
 def csv_export(spark: SparkSession, prices: DataFrame, out_dir: str,
                columns: list[str] = schemas.PRICES_CSV_COLUMNS) -> DataFrame:
-    """Write one headed CSV per ticker and return the rows as written (read back)."""
-    csv_sink.write_csv_per_ticker(prices, out_dir, columns)
-    return csv_sink.read_csv_per_ticker(spark, out_dir, columns)
+    """Write one headed CSV per ticker into a new version folder and return the rows
+    as written (read back). The newest version replaces earlier output for readers."""
+    written = csv_sink.write_csv_per_ticker(prices, out_dir, columns)
+    return csv_sink.read_csv_per_ticker(spark, written, columns)
 
 
 def csv_export_query(spark: SparkSession, root: str) -> DataFrame:
@@ -248,12 +259,13 @@ def forecast_load_job(spark: SparkSession, lines: DataFrame, runs: DataFrame, ou
     next_id = (registry.latest_run_id(runs) or 0) + 1
     fc, new_runs = export_files.forecast_export_load(lines, runs, next_id, window_size,
                                                      refit_every, created_at)
-    fc.write.mode("overwrite").partitionBy("run_id").parquet(f"{out_dir}/vol_forecasts")
+    out_dir = new_version(out_dir)
+    fc.write.partitionBy("run_id").parquet(f"{out_dir}/vol_forecasts")
     stored_runs = runs.select(*new_runs.columns).unionByName(new_runs)
-    stored_runs.write.mode("overwrite").parquet(f"{out_dir}/backtest_runs")
+    stored_runs.write.parquet(f"{out_dir}/backtest_runs")
     quarantine = export_files.export_line_quarantine(
         lines.where(F.col("path").endswith("garch_forecasts.csv")))
-    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    quarantine.write.parquet(f"{out_dir}/quarantine")
     return ForecastLoadResult(spark.read.parquet(f"{out_dir}/vol_forecasts"),
                               spark.read.parquet(f"{out_dir}/backtest_runs"),
                               spark.read.parquet(f"{out_dir}/quarantine"))

@@ -92,3 +92,35 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the cluster file system."""
     p, fs = _fs_path(spark, path)
     return bool(fs.exists(p))
+
+
+def new_version(path: str) -> str:
+    """A fresh, time-ordered version folder below ``path``.
+
+    Outputs are never overwritten: a new result is written to a new version, and
+    readers take the latest committed one.
+    """
+    import time
+
+    return f"{path.rstrip('/')}/v={int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+
+
+def committed(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Child folders of ``path`` whose names start with ``prefix`` and that hold a
+    ``_SUCCESS`` marker, in name order."""
+    p, fs = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    out = []
+    for status in fs.listStatus(p):
+        child = status.getPath()
+        if status.isDirectory() and child.getName().startswith(prefix):
+            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
+                out.append(child.toString())
+    return sorted(out)
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest committed version folder written by ``new_version`` (None if none)."""
+    versions = committed(spark, path, "v=")
+    return versions[-1] if versions else None

@@ -44,10 +44,10 @@ def split_bars(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_split(bars: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write clean and quarantined bars apart, each replacing earlier output."""
+    """Write clean and quarantined bars apart, to two new folders."""
     clean, held = split_bars(bars)
-    clean.write.mode("overwrite").parquet(clean_path)
-    held.write.mode("overwrite").parquet(quarantine_path)
+    clean.write.parquet(clean_path)
+    held.write.parquet(quarantine_path)
 
 
 BAR_QUARANTINE_SQL = """

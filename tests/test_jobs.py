@@ -35,17 +35,26 @@ def test_ingest_writes_prices_and_csvs_and_fails_on_empty_selection(spark, scrat
     result = jobs.ingest_job(spark, b, scratch, tickers=["AAA"], start=str(d[1]))
     assert result.prices.count() == 4
     assert [r.n_extreme for r in result.quality.collect()] == [1]
-    back = csv_sink.read_csv_per_ticker(spark, f"{scratch}/csv", schemas.PRICES_CSV_COLUMNS)
+    csv_dir = f"{result.folder}/csv"
+    back = csv_sink.read_csv_per_ticker(spark, csv_dir, schemas.PRICES_CSV_COLUMNS)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, result.prices.collect()))
-    files = [f for _, _, fs in os.walk(f"{scratch}/csv") for f in fs if f.endswith(".csv")]
+    files = [os.path.join(p, f) for p, _, fs in os.walk(csv_dir) for f in fs if f.endswith(".csv")]
     assert len(files) == 1
-    header = open([os.path.join(p, f) for p, _, fs in os.walk(f"{scratch}/csv")
-                   for f in fs if f.endswith(".csv")][0]).readline().strip()
+    header = open(files[0]).readline().strip()
     assert header == "date,open,high,low,close,volume,log_return"
     with pytest.raises(ValueError):
         jobs.ingest_job(spark, b, f"{scratch}/empty", tickers=["ZZZ"])
 
 
+def test_csv_export_writes_new_versions_and_reads_the_latest(spark, scratch):
+    q = prices_frame(spark, "AAA", [0.01, 0.02]).unionByName(prices_frame(spark, "BBB", [0.03]))
+    first = jobs.csv_export(spark, q, scratch)
+    second = jobs.csv_export(spark, q.where("ticker = 'AAA'"), scratch)
+    assert first.count() == 3 and second.count() == 2
+    latest = csv_sink.read_csv_per_ticker(spark, scratch, schemas.PRICES_CSV_COLUMNS)
+    assert latest.count() == 2
+
+
 def test_baseline_rejects_input_without_returns(spark, scratch):
     q = prices_frame(spark, "AAA", [0.01] * 30)
     out = jobs.baseline_vol_job(spark, q, scratch)
@@ -62,12 +71,13 @@ def test_forecast_job_resumes_without_refitting(spark, scratch):
     first = jobs.forecast_job(spark, q, scratch, waves=2, refit_every=5)
     assert first.forecasts.count() == 34 + 24
     assert [r.ticker for r in first.short_history.collect()] == ["CCC"]
-    stamps = {p: os.path.getmtime(os.path.join(p, "_SUCCESS"))
-              for p in (f"{scratch}/fits/wave=0", f"{scratch}/fits/wave=1")
-              if os.path.exists(os.path.join(p, "_SUCCESS"))}
+    attempts = sorted(os.path.join(root, d) for root, ds, _ in os.walk(f"{scratch}/fits")
+                      for d in ds if d.startswith("attempt="))
+    assert len(attempts) == 2
     again = jobs.forecast_job(spark, q, scratch, waves=2, refit_every=5)
-    for p, t in stamps.items():
-        assert os.path.getmtime(os.path.join(p, "_SUCCESS")) == t
+    # The rerun finds both waves committed and fits nothing again.
+    assert sorted(os.path.join(root, d) for root, ds, _ in os.walk(f"{scratch}/fits")
+                  for d in ds if d.startswith("attempt=")) == attempts
     assert again.forecasts.count() == first.forecasts.count()
     with pytest.raises(ValueError):
         jobs.forecast_job(spark, q, f"{scratch}/bad", refit_every=0)
