@@ -26,6 +26,25 @@ def _strip_line(col: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(col, f"^{BOM}", ""), "\r$", "")
 
 
+def lines_from_files(spark, path: str) -> DataFrame:
+    """Exported CSV files under ``path`` as raw lines (``file_id, path, line_no, line``).
+
+    A plain CSV scan of a folder takes the first file's header and applies it by
+    position to every file, which silently swaps columns when files order them
+    differently. Reading each file whole and numbering its lines keeps every
+    header with its own file, so the loaders below bind columns by name. ``path``
+    keeps the part from ``landing/`` on, where the ticker is named.
+    """
+    raw = (spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+           .select(F.input_file_name().alias("_file"), "value"))
+    rel = F.regexp_extract(F.col("_file"), r"(landing/.*)$", 1)
+    return (raw.select(F.xxhash64("_file").alias("file_id"),
+                       F.when(rel != "", rel).otherwise(F.col("_file")).alias("path"),
+                       F.posexplode(F.split(F.col("value"), "\n", -1)).alias("line_no", "line"))
+            .where(~((F.col("line") == "") & (F.col("line_no") > 0)))
+            .select("file_id", "path", F.col("line_no").cast("int").alias("line_no"), "line"))
+
+
 def ticker_from_path(path: Column) -> Column:
     return F.regexp_extract(path, r"landing/([^/]+)/", 1)
 

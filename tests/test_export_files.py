@@ -57,3 +57,25 @@ def test_returns_scan_rejects_files_without_log_return(spark):
     rows, rejected = export_files.returns_scan(lines(spark))
     assert [r.file_id for r in rejected.collect()] == [4]
     assert 4 not in {r.file_id for r in rows.collect()}
+
+
+def test_files_on_disk_bind_headers_per_file(spark, scratch):
+    import os
+    base = scratch.replace("file:", "")
+    # Two made-up price files whose headers order the columns differently.
+    files = {
+        "landing/AAA/20240110/prices.csv": "date,open,high,low,close,volume,log_return\n"
+                                           "2024-01-02,1.5,2,1,1.8,10,0.01\n",
+        "landing/BBB/20240110/prices.csv": "date,Close,High,Low,Open,Volume,log_return\r\n"
+                                           "2024-01-02,1.8,2,1,1.5,10,0.01\r\n",
+    }
+    for rel, text in files.items():
+        full = os.path.join(base, rel)
+        os.makedirs(os.path.dirname(full), exist_ok=True)
+        with open(full, "w", newline="") as fh:
+            fh.write(text)
+    lines = export_files.lines_from_files(spark, os.path.join(base, "landing"))
+    rows = {r.ticker: r for r in export_files.price_export_load(lines).collect()}
+    assert set(rows) == {"AAA", "BBB"}
+    for r in rows.values():
+        assert (r.open, r.close, r.high, r.low, r.volume) == (1.5, 1.8, 2.0, 1.0, 10)
