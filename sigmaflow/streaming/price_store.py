@@ -49,6 +49,9 @@ class PriceStore:
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = 64,
                  derived: dict[str, Derivation] | None = None):
+        """``buckets`` sets how much one micro-batch rewrites: a batch touching a
+        ticker rewrites that ticker's whole bucket, so choose enough buckets that
+        one holds a few gigabytes at most."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets = buckets
@@ -103,7 +106,9 @@ class PriceStore:
         merged = px.merge_latest(rows, keys=("bucket", "ticker", "date"))
         attempt = "a" + uuid.uuid4().hex[:12]
         version = f"epoch={epoch}/attempt={attempt}"
-        (merged.repartition("bucket").sortWithinPartitions("bucket", "ticker", "date")
+        # Spread by (bucket, ticker): a bucket keeps its folder but is written by
+        # many tasks, each holding whole tickers in date order.
+        (merged.repartition("bucket", "ticker").sortWithinPartitions("bucket", "ticker", "date")
          .write.partitionBy("bucket").parquet(f"{self.root}/{PRICES_TABLE}/{version}"))
         stored = (spark.read.schema(T.StructType(schemas.PRICES_WITH_PROVENANCE.fields + [
             T.StructField("bucket", T.IntegerType())]))
