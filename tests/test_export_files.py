@@ -79,3 +79,11 @@ def test_files_on_disk_bind_headers_per_file(spark, scratch):
     assert set(rows) == {"AAA", "BBB"}
     for r in rows.values():
         assert (r.open, r.close, r.high, r.low, r.volume) == (1.5, 1.8, 2.0, 1.0, 10)
+
+
+def test_an_empty_forecast_file_registers_nothing(spark):
+    rows = [(5, "landing/EEE/20240110/garch_forecasts.csv", 0, FORECASTS[0]),
+            (5, "landing/EEE/20240110/garch_forecasts.csv", 1, "")]
+    fc, new_runs = export_files.forecast_export_load(
+        spark.createDataFrame(rows, schemas.EXPORT_LINES), None, next_run_id=3)
+    assert fc.count() == 0 and new_runs.count() == 0

@@ -98,3 +98,40 @@ def test_prices_match_the_same_query_in_sql(spark, data_dir):
     assert len(got) == len(want)
     for g, w in zip(got, want):
         assert g[:2] == w[:2] and g[2] == pytest.approx(w[2], rel=1e-12)
+
+
+def test_a_later_download_replaces_values_with_nulls(spark):
+    d = days(3)
+    old = [("AAA", x, c, 1, FETCH, 500) for x, c in zip(d, [100.0, 110.0, 121.0])]
+    new = [("AAA", x, c, 2, FETCH + dt.timedelta(days=5), None) for x, c in zip(d, [100.0, 110.0, 121.0])]
+    rows = px.prices(bars(spark, old + new)).collect()
+    assert {r.volume for r in rows} == {None}
+
+
+def test_quality_report_counts_missing_returns_after_the_first_row(spark):
+    from sigmaflow.operators import returns
+    d = days(5)
+    b = bars(spark, [("AAA", d[0], 100.0, 1), ("AAA", d[1], 110.0, 1), ("AAA", d[2], None, 1),
+                     ("AAA", d[3], 121.0, 1), ("AAA", d[4], 133.1, 1)])
+    series = px.close_log_returns(px.ohlcv_scan(b), keep_undefined=True)
+    rep = returns.data_quality_report(series).collect()[0]
+    # Day 3 lacks its close and day 4 lacks a previous close: two missing returns.
+    assert (rep.n_days, rep.n_missing) == (2, 2)
+    assert rep.first_date == d[1] and rep.last_date == d[4]
+
+
+def test_results_do_not_depend_on_partition_count(spark, data_dir):
+    from sigmaflow.plans import catalog
+    root = f"{data_dir}/sf0.001"
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        a = sorted(map(tuple, catalog.backtest_all_runs(spark, root).collect()))
+        spark.conf.set("spark.sql.shuffle.partitions", "17")
+        b = sorted(map(tuple, catalog.backtest_all_runs(spark, root).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        assert x[:3] == y[:3]
+        assert all(u == pytest.approx(v, rel=1e-9) for u, v in zip(x[3:], y[3:]) if u is not None)
