@@ -306,6 +306,23 @@ def forecast_loss_report(forecasts: DataFrame, runs: DataFrame, prices: DataFram
         F.avg(F.log(nv) + y / nv).alias("naive_qlike"))
 
 
+def forecast_coverage(forecasts: DataFrame, runs: DataFrame, prices: DataFrame) -> DataFrame:
+    """Calibration of each run's forecasts: how often the day's move stays inside the
+    forecast's one- and two-sigma daily band (about 68% and 95% for a calibrated
+    Gaussian forecast), on forecast days with a positive forecast and a price."""
+    f = (sizing.registered_forecasts(forecasts, runs, by=("ticker", "date"))
+         .where(F.col("forecasted_vol") > 0)
+         .join(prices.select("ticker", "date", "log_return"), ["ticker", "date"], "inner"))
+    sigma = F.col("forecasted_vol") / F.lit(SQRT_TRADING_DAYS)
+    move = F.abs("log_return")
+    n = F.count(F.lit(1))
+    return f.groupBy("run_id").agg(
+        n.alias("n_days"),
+        (count_if(move <= sigma) / n).alias("share_within_1sd"),
+        (count_if(move <= 2 * sigma) / n).alias("share_within_2sd"),
+        F.avg(move / sigma).alias("mean_abs_z"))
+
+
 def run_coverage(forecasts: DataFrame, runs: DataFrame, prices: DataFrame,
                  daily: DataFrame) -> DataFrame:
     """Per registered run: forecast days, those with a price of the run's ticker, and
@@ -578,3 +595,17 @@ c AS (
 SELECT c.run_id, n_forecasts, n_priced, coalesce(n_evaluated, 0) AS n_evaluated, first_evaluated
 FROM c LEFT JOIN e USING (run_id)
 """
+
+FORECAST_COVERAGE_SQL = """
+WITH f AS (SELECT DISTINCT v.* FROM vol_forecasts v JOIN backtest_runs r USING (run_id)
+           WHERE v.forecasted_vol > 0),
+j AS (
+  SELECT f.run_id, abs(q.log_return) AS m, f.forecasted_vol / sqrt(252) AS sd
+  FROM f JOIN q ON f.ticker = q.ticker AND f.date = q.date
+)
+SELECT run_id, count(*) AS n_days,
+       (count(*) FILTER (WHERE m <= sd))::DOUBLE / count(*) AS share_within_1sd,
+       (count(*) FILTER (WHERE m <= 2 * sd))::DOUBLE / count(*) AS share_within_2sd,
+       avg(m / sd) AS mean_abs_z
+FROM j GROUP BY run_id
+"""

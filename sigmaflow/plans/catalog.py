@@ -281,6 +281,11 @@ def annual_performance(spark: SparkSession, root: str) -> DataFrame:
         backtest.with_drawdowns(backtest.with_equity(_daily(spark, root))))
 
 
+def forecast_coverage(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return backtest.forecast_coverage(t.forecasts, t.runs, px.prices(t.bars))
+
+
 def run_coverage(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     q = px.prices(t.bars)
