@@ -251,6 +251,30 @@ def garch_fit(prices: DataFrame, window: int = WINDOW, refit_every: int = 21, **
                     "log_likelihood", "converged"))
 
 
+def refit_interval_comparison(prices: DataFrame, intervals=(1, 5, 21),
+                              window: int = WINDOW) -> DataFrame:
+    """Forecast loss of walk-forward fits refitted every ``k`` days, per ticker.
+
+    Every interval forecasts the same days (all rows after the first ``window``), so
+    the losses compare like with like: MSE of the daily variance forecast against
+    the squared return, and QLIKE. Fewer refits are cheaper; this prices the saving.
+    """
+    fits = None
+    for k in intervals:
+        part = (fit_walk_forward(prices, window, k)
+                .select("ticker", "date", "forecasted_vol", "refit_day",
+                        F.lit(int(k)).alias("refit_every")))
+        fits = part if fits is None else fits.unionByName(part)
+    joined = fits.join(prices.select("ticker", "date", "log_return"), ["ticker", "date"])
+    v = F.col("forecasted_vol") * F.col("forecasted_vol") / F.lit(252.0)
+    y = F.col("log_return") * F.col("log_return")
+    return joined.groupBy("ticker", "refit_every").agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.count(F.when(F.col("refit_day"), 1)).alias("n_fits"),
+        F.avg((v - y) * (v - y)).alias("mse"),
+        F.avg(F.when(v > 0, F.log(v) + y / v)).alias("qlike"))
+
+
 def convergence_report(fits: DataFrame) -> DataFrame:
     """Per ticker, refits that stopped short of an optimum and the first such date."""
     failed = F.col("refit_day") & ~F.col("converged")

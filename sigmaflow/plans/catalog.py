@@ -125,6 +125,10 @@ def convergence_report(spark: SparkSession, root: str) -> DataFrame:
     return garch.convergence_report(garch.fit_walk_forward(_q(spark, root), refit_every=1))
 
 
+def refit_interval_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return garch.refit_interval_comparison(_q(spark, root))
+
+
 def window_log_likelihood(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return fc.window_log_likelihood(t.forecasts, t.runs, px.prices(t.bars))
