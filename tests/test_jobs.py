@@ -120,3 +120,27 @@ def test_create_tables_makes_missing_tables_only(spark, scratch):
     assert set(create_tables(spark, scratch)) == {"bars", "prices", "backtest_runs", "vol_forecasts"}
     assert create_tables(spark, scratch) == []
     assert read_runs(spark, f"{scratch}/backtest_runs.parquet").count() == 0
+
+
+def test_forecast_job_resumes_after_a_failed_wave(spark, scratch, monkeypatch):
+    from sigmaflow.operators import garch
+    q = prices_frame(spark, "AAA", simulated(770, 5)).unionByName(
+        prices_frame(spark, "BBB", simulated(775, 6))).unionByName(
+        prices_frame(spark, "DDD", simulated(772, 7)))
+    real = garch.fit_walk_forward
+    calls = []
+
+    def failing_second(*args, **kw):
+        calls.append(1)
+        if len(calls) == 2:
+            raise RuntimeError("lost the cluster")
+        return real(*args, **kw)
+
+    monkeypatch.setattr(garch, "fit_walk_forward", failing_second)
+    with pytest.raises(RuntimeError):
+        jobs.forecast_job(spark, q, scratch, waves=3, refit_every=5)
+    monkeypatch.setattr(garch, "fit_walk_forward", real)
+    out = jobs.forecast_job(spark, q, scratch, waves=3, refit_every=5)
+    assert out.forecasts.count() == 14 + 19 + 16
+    attempts = [d for _, ds, _ in os.walk(f"{scratch}/fits") for d in ds if d.startswith("attempt=")]
+    assert len(attempts) == 3

@@ -32,3 +32,36 @@ def test_stream_merges_batches_in_any_order_across_restarts(spark, scratch):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     alerts = {(r.ticker, r.date) for r in store.table("alerts").collect()}
     assert alerts == {(r.ticker, r.date) for r in want.where("abs(log_return) > 0.1").collect()}
+
+
+def test_stream_survives_a_failed_micro_batch(spark, scratch):
+    import os
+    d = days(5)
+    b = bars(spark, [("AAA", x, c, 1) for x, c in zip(d, [100, 120, 90, 95, 99])])
+    flag = os.path.join(scratch.replace("file:", ""), "failed-once")
+    os.makedirs(os.path.dirname(flag), exist_ok=True)
+
+    def fragile_alerts(prices):
+        # Fails the first time it runs, after the prices version was written.
+        if not os.path.exists(flag):
+            open(flag, "w").close()
+            raise RuntimeError("lost the executor")
+        return derived.alerts(prices)
+
+    store = PriceStore(spark, f"{scratch}/store", buckets=4, derived={"alerts": fragile_alerts})
+    b.coalesce(1).write.parquet(f"{scratch}/landing")
+
+    def run():
+        q = start_price_stream(spark, f"{scratch}/landing", store, f"{scratch}/ckpt")
+        q.awaitTermination()
+
+    try:
+        run()
+    except Exception:
+        pass
+    assert store.prices() is None  # nothing was committed by the failed batch
+    run()
+    want = px.prices(b)
+    got = store.prices().select(*want.columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert store.table("alerts").count() == want.where("abs(log_return) > 0.1").count()
