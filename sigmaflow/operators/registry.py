@@ -139,7 +139,6 @@ def integrity_check(bars: DataFrame, runs: DataFrame, forecasts: DataFrame) -> D
 
     Always eight rows, one per (table, rule). Lengths count characters.
     """
-    spark = bars.sparkSession
     too_long = F.length(clean_ticker("ticker")) > 10
     b = bars.agg(count_if(too_long).alias("ticker_too_long"),
                  count_if(F.col("ticker").isNull() | F.col("date").isNull()).alias("null_key"))
@@ -152,10 +151,12 @@ def integrity_check(bars: DataFrame, runs: DataFrame, forecasts: DataFrame) -> D
         count_if(too_long).alias("ticker_too_long"))
     dup_fc = (forecasts.groupBy("run_id", "ticker", "date").count()
               .agg(count_if(F.col("count") > 1).alias("duplicate_key")))
-    orphans = forecasts.join(runs.select("run_id").distinct(), "run_id", "left_anti") \
-        .agg(F.count(F.lit(1)).alias("orphan_run"))
-    null_fc = forecasts.agg(count_if(F.col("run_id").isNull() | F.col("ticker").isNull()
-                                     | F.col("date").isNull()).alias("null_key"))
+    # Orphans and missing keys come from one pass over the forecasts.
+    known = runs.select("run_id").distinct().withColumn("_known", F.lit(True))
+    fc_checks = forecasts.join(known, "run_id", "left").agg(
+        count_if(F.col("_known").isNull()).alias("orphan_run"),
+        count_if(F.col("run_id").isNull() | F.col("ticker").isNull()
+                 | F.col("date").isNull()).alias("null_key"))
 
     def rows(df, table, rules):
         return df.select(F.explode(F.array(*[
@@ -167,8 +168,7 @@ def integrity_check(bars: DataFrame, runs: DataFrame, forecasts: DataFrame) -> D
              rows(dup_runs, "backtest_runs", ["duplicate_key"]),
              rows(r, "backtest_runs", ["null_required", "ticker_too_long"]),
              rows(dup_fc, "vol_forecasts", ["duplicate_key"]),
-             rows(orphans, "vol_forecasts", ["orphan_run"]),
-             rows(null_fc, "vol_forecasts", ["null_key"])]
+             rows(fc_checks, "vol_forecasts", ["orphan_run", "null_key"])]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
