@@ -609,3 +609,11 @@ SELECT run_id, count(*) AS n_days,
        avg(m / sd) AS mean_abs_z
 FROM j GROUP BY run_id
 """
+
+RUN_STORE_METRICS_SQL = f"""
+WITH top AS (SELECT max(run_id) AS run_id FROM backtest_runs),
+s AS (SELECT * FROM ({SCORES_SQL}) WHERE run_id = (SELECT run_id FROM top))
+SELECT b.*, s.strat_sharpe AS sharpe_ratio, s.strat_max_drawdown AS max_drawdown,
+       s.strat_calmar AS calmar_ratio
+FROM backtest_runs b LEFT JOIN s ON s.run_id = b.run_id
+"""

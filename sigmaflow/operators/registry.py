@@ -227,3 +227,24 @@ SELECT ((SELECT coalesce(max(run_id), 0) FROM backtest_runs) + row_number() OVER
        TIMESTAMP '2027-01-01 00:00:00' AS created_at
 FROM o
 """
+
+FORECASTS_ADD_WEIGHTS_SQL = """
+WITH f AS (SELECT DISTINCT * FROM vol_forecasts),
+top AS (SELECT max(run_id) AS run_id FROM backtest_runs),
+c AS (
+  SELECT f.*, coalesce(r.target_vol, 1e-1) AS t, coalesce(r.weight_clip, 15e-1) AS cl
+  FROM f JOIN top USING (run_id) LEFT JOIN backtest_runs r USING (run_id)
+),
+w AS (
+  SELECT *, CASE WHEN forecasted_vol IS NULL OR forecasted_vol = 0 THEN cl
+                 ELSE least(t / forecasted_vol, cl) END AS weight_raw
+  FROM c
+)
+SELECT run_id, ticker, date, forecasted_vol, omega, alpha, beta, refit_day, weight_raw,
+       lag(weight_raw) OVER (PARTITION BY run_id, ticker ORDER BY date) AS weight
+FROM w
+UNION ALL
+SELECT run_id, ticker, date, forecasted_vol, omega, alpha, beta, refit_day,
+       NULL::DOUBLE AS weight_raw, NULL::DOUBLE AS weight
+FROM f WHERE run_id IS DISTINCT FROM (SELECT run_id FROM top)
+"""
