@@ -193,3 +193,63 @@ SELECT s.run_id, first_date, last_date, n_days,
          AS registry_match
 FROM s LEFT JOIN backtest_runs r USING (run_id)
 """
+
+# The stored-parameter evaluations as DuckDB SQL over the prices table ``q``, for
+# tests: each window is gathered with a range join on return positions and the
+# variance recursion runs in ``list_reduce`` carrying (h, sum of log-likelihood terms).
+_NUMBERED_SQL = """
+qn AS (
+  SELECT ticker, date, log_return, row_number() OVER (PARTITION BY ticker ORDER BY date) AS rn
+  FROM q
+)
+"""
+
+_RECURSION_SQL = """
+list_reduce(xs, lambda acc, v: {'h': w + a * v * v + b * acc.h,
+                                 's': acc.s + ln(acc.h) + v * v / acc.h},
+            {'h': w + (a + b) * list_avg(list_transform(xs, lambda v: v * v)), 's': 0.0::DOUBLE})
+"""
+
+WINDOW_LOG_LIKELIHOOD_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT f.run_id, f.ticker, f.date, f.omega, f.alpha, f.beta, b.window_size
+  FROM vol_forecasts f JOIN backtest_runs b USING (run_id) WHERE f.refit_day
+),
+{_NUMBERED_SQL},
+pos AS (
+  SELECT r.*, (SELECT count(*) FROM qn WHERE qn.ticker = r.ticker AND qn.date < r.date) AS n_before
+  FROM r
+),
+x AS (
+  SELECT p.run_id, p.ticker, p.date, p.omega * 1e4 AS w, p.alpha AS a, p.beta AS b,
+         list(qn.log_return * 100 ORDER BY qn.rn) AS xs
+  FROM pos p JOIN qn ON qn.ticker = p.ticker AND qn.rn > p.n_before - p.window_size
+                    AND qn.rn <= p.n_before
+  WHERE p.n_before >= p.window_size AND p.omega IS NOT NULL AND p.alpha IS NOT NULL
+        AND p.beta IS NOT NULL
+  GROUP BY p.run_id, p.ticker, p.date, p.omega, p.alpha, p.beta
+),
+ll AS (SELECT run_id, ticker, date, -0.5 * ({_RECURSION_SQL}).s AS log_likelihood FROM x)
+SELECT r.run_id, r.ticker, r.date, ll.log_likelihood
+FROM r LEFT JOIN ll USING (run_id, ticker, date)
+"""
+
+NEXT_DAY_FORECAST_SQL = f"""
+WITH f AS (
+  SELECT DISTINCT f.run_id, f.ticker, f.date, f.omega, f.alpha, f.beta, b.window_size
+  FROM vol_forecasts f JOIN backtest_runs b USING (run_id)
+),
+latest AS (SELECT * FROM f QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY date DESC) = 1),
+{_NUMBERED_SQL},
+last AS (SELECT ticker, max(rn) AS n, max(date) AS as_of_date FROM qn GROUP BY ticker),
+t AS (SELECT l.*, last.n, last.as_of_date FROM latest l LEFT JOIN last USING (ticker)),
+x AS (
+  SELECT t.run_id, t.omega * 1e4 AS w, t.alpha AS a, t.beta AS b,
+         list(qn.log_return * 100 ORDER BY qn.rn) AS xs
+  FROM t JOIN qn ON qn.ticker = t.ticker AND qn.rn > t.n - t.window_size
+  WHERE t.n >= t.window_size AND t.omega IS NOT NULL AND t.alpha IS NOT NULL AND t.beta IS NOT NULL
+  GROUP BY t.run_id, t.omega, t.alpha, t.beta
+),
+v AS (SELECT run_id, sqrt(({_RECURSION_SQL}).h) / 100 * sqrt(252) AS forecasted_vol FROM x)
+SELECT t.run_id, t.ticker, t.as_of_date, v.forecasted_vol FROM t LEFT JOIN v USING (run_id)
+"""
