@@ -2,9 +2,9 @@
 
 Each function takes a session and the folder holding the tables
 (``bars``, ``backtest_runs``, ``vol_forecasts``, ``export_lines``; one Parquet
-dataset each) and returns a lazy DataFrame. Queries that store results write them
-below the cluster's shared folder (``spark.checkpoint.dir``) and return what they
-wrote.
+dataset each) and returns a lazy DataFrame; nothing here writes. The whole jobs in
+``sigmaflow.plans.jobs`` store their results (below the cluster's shared folder
+``spark.checkpoint.dir`` when run as queries) and return what they wrote.
 """
 
 from __future__ import annotations
