@@ -60,6 +60,7 @@ def ship_package(spark: SparkSession) -> None:
     which only see files added to the application. The package is zipped once per
     application into the shared folder and added with ``addPyFile``.
     """
+    import io
     import os
     import zipfile
 
@@ -68,16 +69,21 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = f"{shared_root(spark)}/sigmaflow/pyfiles/{app}"
-    local = target[len("file:"):] if target.startswith("file:") else target
-    os.makedirs(local, exist_ok=True)
-    archive = os.path.join(local, "sigmaflow.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    # Written through the cluster's file system: the shared folder need not be a local one.
+    archive = f"{shared_root(spark)}/sigmaflow/pyfiles/{app}-{uuid.uuid4().hex[:8]}/sigmaflow.zip"
+    path, fs = _fs_path(spark, archive)
+    out = fs.create(path)
+    try:
+        out.write(packed.getvalue())
+    finally:
+        out.close()
     sc.addPyFile(archive)
     _SHIPPED.add(app)
 
