@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sigmaflow.llm import decontamination, language_id, near_duplicates, queries, source_mixture, token_files
-from sigmaflow.llm.tables import stored
+from sigmaflow.llm.tables import rows_among, stored
 from sigmaflow.session import shared_dir
 
 
@@ -19,7 +19,7 @@ def readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates (runs of five words, 0.8 or more)."""
     groups = near_duplicates.near_duplicates(docs, width=5, percent=80)
-    return docs.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    return rows_among(docs, groups.where("kept").select("doc_id"), "doc_id")
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.window import Window
 
 from sigmaflow.llm.components import connected_components
-from sigmaflow.llm.tables import stored, with_python
+from sigmaflow.llm.tables import rows_among, stored, with_python
 from sigmaflow.llm.words import split_words, text_slices
 
 #: Two sets of similarity 0.8 share none of 40 bands of 6 rows once in 190,000 times.
@@ -112,25 +112,37 @@ def _set_rows(width: int):
     return run
 
 
-def _confirm(percent: int):
+#: Bits that sketch which shingles of a set its bucket's hub lacks, in words of 64.
+MASKS = 8
+COMPARED = "a long, b long, linked boolean, shared long, extra long, " + ", ".join(f"m{k} long" for k in range(MASKS))
+
+
+def _compare(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column(2), batch.column(3)):
+            rows, masks = [], np.zeros((len(batch), MASKS * 64), np.uint8)
+            for k, (x, y) in enumerate(zip(batch.column(2), batch.column(3))):
                 p, q = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.sort(np.concatenate([p, q]), kind="stable")
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= percent * (len(p) + len(q) - shared))
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+                held = p[np.minimum(np.searchsorted(p, q), len(p) - 1)] == q
+                shared = int(held.sum())
+                masks[k, (q[~held] % np.uint64(MASKS * 64)).astype(np.int64)] = 1
+                rows.append((100 * shared >= percent * (len(p) + len(q) - shared), shared, len(q) - shared))
+            linked, shared, extra = zip(*rows) if rows else ((), (), ())
+            words = np.packbits(masks, axis=1).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(linked, pa.bool_()), pa.array(shared, pa.int64()),
+                 pa.array(extra, pa.int64()), *(pa.array(np.ascontiguousarray(words[:, k])) for k in range(MASKS))],
+                [c.split()[0] for c in COMPARED.split(", ")])
     return run
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full sets are similar enough."""
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Compare the full sets of each pair ``(a, b)``: whether they are linked, how many shingles
+    they share, how many ``b`` has besides, and a bit mask of those."""
     full = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
             .select("a", "b", "x", "y"))
-    return full.mapInArrow(_confirm(percent), "a long, b long")
+    return stored(full.mapInArrow(_compare(percent), COMPARED), "compared")
 
 
 def _fitting(a: str, b: str, percent: int):
@@ -138,6 +150,23 @@ def _fitting(a: str, b: str, percent: int):
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
+def _possible(percent: int):
+    """Whether two members ``x`` and ``y`` of a bucket can be linked, by what each shares with the hub.
+
+    They share at most what the smaller overlap with the hub allows, and of the shingles that
+    the hub lacks at most those whose bits are set on both sides. Copies of one text that were
+    changed in different places are told apart by this without being compared.
+    """
+    def besides(x: str, y: str):
+        own = sum((F.bit_count(F.col(f"{x}.m{k}").bitwiseAND(F.bitwise_not(F.col(f"{y}.m{k}"))))
+                   for k in range(MASKS)), F.lit(0))
+        return F.col(f"{x}.extra") - own
+
+    most = F.least("x.shared", "y.shared") + F.least(besides("x", "y"), besides("y", "x"))
+    fits = 100 * most >= percent * (F.col("x.n") + F.col("y.n") - most)
+    return _fitting("x.n", "y.n", percent) & F.coalesce(fits, F.lit(True))
+
+
 def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 80) -> DataFrame:
     """Group the documents of ``docs(doc_id, text)`` whose shingle sets are similar.
 
@@ -148,8 +177,8 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 80) -> DataF
 
     Documents with equal sets are one vertex, so copies are never compared. After the
     first stars, buckets that still hold several groups are compared further, from
-    ever more members, until every pair of a bucket is either in one group or has been
-    compared. Null and empty texts have no shingles and stay alone; other columns of
+    ever more members, until every pair of a bucket is in one group, has been compared, or
+    can't be linked by what both share with the bucket's hub. Null and empty texts have no shingles and stay alone; other columns of
     ``docs`` are ignored; rows that repeat a doc_id are kept; an empty table gives an
     empty result.
     """
@@ -165,35 +194,36 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 80) -> DataF
     weight = members.groupBy("rep").agg(F.sum("size").alias("weight"))
     members = stored(members.join(weight, "rep").select("key", "rep", "n", "weight"), "members")
 
-    wanted = members.select(F.col("rep").alias("id")).distinct()
-    sets = stored(texts.join(wanted, "id", "left_semi").dropDuplicates(["id"])
+    sets = stored(rows_among(texts, members.select("rep").distinct(), "id").dropDuplicates(["id"])
                   .mapInArrow(_set_rows(width), "id long, shingles binary"), "sets")
 
     hubs = members.groupBy("key").agg(F.max(F.struct("weight", (-F.col("rep")).alias("less"), "n")).alias("hub"))
-    pairs = (members.join(hubs, "key").select((-F.col("hub.less")).alias("a"), F.col("rep").alias("b"),
-                                              F.col("hub.n").alias("m"), "n")
-             .where((F.col("a") != F.col("b")) & _fitting("m", "n", percent)).select("a", "b").distinct())
-    links = stored(_linked(pairs, sets, percent), "links")
+    members = stored(members.join(hubs, "key").select("key", "rep", "n", "weight", (-F.col("hub.less")).alias("hub"),
+                                                      F.col("hub.n").alias("hub_n")), "starred")
+    pairs = (members.where((F.col("hub") != F.col("rep")) & _fitting("hub_n", "n", percent))
+             .select(F.col("hub").alias("a"), F.col("rep").alias("b")).distinct())
+    compared = _compared(pairs, sets, percent)
+    links = compared.where("linked").select("a", "b")
     groups = stored(connected_components(links), "groups")
 
+    to_hub = compared.drop("linked").withColumnsRenamed({"a": "hub", "b": "rep"})
     done = 1
     while True:
         labelled = (members.join(groups.withColumnRenamed("id", "rep"), "rep", "left")
-                    .select("key", "rep", "n", "weight", F.coalesce("component_id", "rep").alias("part")))
+                    .select("key", "rep", "n", "weight", "hub", F.coalesce("component_id", "rep").alias("part")))
         split = (labelled.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"),
                                              F.count("*").alias("size"))
                  .where((F.col("low") != F.col("high")) & (F.col("size") > done + 1)).select("key"))
         order = Window.partitionBy("key").orderBy(F.desc("weight"), "rep")
-        ranked = stored(labelled.join(split, "key").withColumn("rank", F.row_number().over(order)), "ranked")
+        ranked = labelled.join(split, "key").withColumn("rank", F.row_number().over(order))
+        ranked = stored(ranked.where("rank > 1").join(to_hub, ["hub", "rep"], "left"), "ranked")
         if ranked.isEmpty():
             break
-        heads = ranked.where((F.col("rank") > done) & (F.col("rank") <= 8 * done))
-        heads = heads.select("key", F.col("rep").alias("a"), F.col("n").alias("m"), F.col("part").alias("p"),
-                             F.col("rank").alias("r"))
-        pairs = (heads.join(ranked, "key")
-                 .where((F.col("rank") > F.col("r")) & (F.col("p") != F.col("part")) & _fitting("m", "n", percent))
-                 .select("a", F.col("rep").alias("b")).distinct())
-        more = stored(_linked(pairs, sets, percent), "links")
+        x, y = ranked.where((F.col("rank") > done) & (F.col("rank") <= 8 * done)).alias("x"), ranked.alias("y")
+        near = ((F.col("x.key") == F.col("y.key")) & (F.col("y.rank") > F.col("x.rank"))
+                & (F.col("x.part") != F.col("y.part")) & _possible(percent))
+        pairs = x.join(y, near).select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b")).distinct()
+        more = _compared(pairs, sets, percent).where("linked").select("a", "b")
         if not more.isEmpty():
             links = links.unionByName(more)
             groups = stored(connected_components(links), "groups")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sigmaflow.session import shared_dir, ship_package
 
@@ -17,6 +17,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def rows_among(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """The ``rows`` whose integer ``column`` is in the first column of ``ids``.
+
+    The ids are stored as words of 64 bits, a small fraction of their own size where they
+    are dense. So Spark can send the set to all tasks, by its stored size, until it is
+    very large, and wide rows such as texts are filtered in place instead of shuffled.
+    """
+    own = ids.select(F.col(ids.columns[0]).cast("long").alias("i")).where("i is not null")
+    words = own.groupBy(F.shiftright("i", 6).alias("_word")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(i & 63 as int)))").alias("_bits"))
+    found = rows.withColumn("_word", F.shiftright(F.col(column).cast("long"), 6)).join(stored(words, "ids"), "_word")
+    bit = F.expr(f"shiftrightunsigned(_bits, cast(`{column}` & 63 as int)) & 1")
+    return found.where(bit == 1).select(*[rows[c] for c in rows.columns])
+
+
 def with_python(spark: SparkSession) -> None:
     """Make this package importable by Python workers."""
     ship_package(spark)
