@@ -75,7 +75,7 @@ def with_drawdowns(equity: DataFrame, keys=tuple(RUN_KEYS)) -> DataFrame:
     upto = (Window.partitionBy(*keys).orderBy(by_date())
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return equity.select("*", *[
-        (F.col(f"{leg}_equity") / F.max(f"{leg}_equity").over(upto) - F.lit(1.0))
+        (F.try_divide(F.col(f"{leg}_equity"), F.max(f"{leg}_equity").over(upto)) - F.lit(1.0))
         .alias(f"{leg}_drawdown") for leg in LEGS])
 
 

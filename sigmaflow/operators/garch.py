@@ -287,6 +287,9 @@ def convergence_report(fits: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Evaluating stored parameters on their own windows.
 
+#: Targets of a slice, and windows that a task lays out at once.
+SLICE_TARGETS, EVALUATED_AT_ONCE = 2000, 1000
+
 EVAL_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType()),
     T.StructField("date", T.DateType()),
@@ -306,7 +309,8 @@ def _eval_block_fn():
         x2 = (series["log_return"].to_numpy(dtype=np.float64) * SCALE) ** 2
         out_ll = np.full(len(targets), np.nan)
         out_vol = np.full(len(targets), np.nan)
-        for W, part in targets.groupby("window_size"):
+        # A window is copied for each target, so only some are laid out at once.
+        for (W, _), part in targets.groupby(["window_size", targets.index // EVALUATED_AT_ONCE]):
             loc = part.index.to_numpy()
             views = np.lib.stride_tricks.sliding_window_view(x2, int(W))
             starts = part["as_of"].to_numpy() - int(W) + 1 - i0
@@ -334,26 +338,32 @@ def evaluate_windows(numbered: DataFrame, targets: DataFrame, max_window: int,
 
     Targets are grouped by ``(ticker, block of as_of)``; each series row is sent to
     the blocks whose windows can contain it and only to blocks that have targets, and
-    series and targets meet in one cogrouped pandas UDF per block.
+    series and targets meet in one cogrouped pandas UDF per block. A block with many
+    targets is dealt into slices of about ``SLICE_TARGETS``, each with the block's series,
+    so runs on one busy ticker spread over tasks.
     """
     blk = F.floor(F.col("as_of") / F.lit(block)).cast("int")
     valid = (targets.where((F.col("as_of") >= F.col("window_size") - 1)
                            & F.col("omega_pct").isNotNull() & F.col("alpha").isNotNull()
                            & F.col("beta").isNotNull())
              .withColumn("block", blk))
-    needed = valid.select("ticker", "block").distinct()
+    needed = (valid.groupBy("ticker", "block").count()
+              .select("ticker", "block", F.ceil(F.col("count") / SLICE_TARGETS).cast("int").alias("slices")))
     i = F.col("i")
     series = (numbered
               .withColumn("block", F.explode(F.sequence(
                   F.floor(i / F.lit(block)).cast("int"),
                   F.floor((i + F.lit(max_window - 1)) / F.lit(block)).cast("int"))))
-              .join(needed, ["ticker", "block"], "left_semi")
-              .select("ticker", "block", "i", "log_return"))
+              .join(needed, ["ticker", "block"])
+              .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+              .select("ticker", "block", "slice", "i", "log_return"))
+    valid = valid.join(needed, ["ticker", "block"]).withColumn(
+        "slice", F.pmod(F.xxhash64("run_id", "date"), F.col("slices")).cast("int"))
+    group = ["ticker", "block", "slice"]
     k = _fit_partitions(numbered.sparkSession, partitions)
-    left = series.repartition(k, "ticker", "block").groupBy("ticker", "block")
-    right = (valid.select("ticker", "block", "run_id", "date", "as_of", "window_size",
-                          "omega_pct", "alpha", "beta")
-             .repartition(k, "ticker", "block").groupBy("ticker", "block"))
+    left = series.repartition(k, *group).groupBy(*group)
+    right = (valid.select(*group, "run_id", "date", "as_of", "window_size", "omega_pct", "alpha", "beta")
+             .repartition(k, *group).groupBy(*group))
     schema = T.StructType([T.StructField("ticker", T.StringType())] + EVAL_SCHEMA.fields)
 
     def with_ticker(key, series_pdf, targets_pdf):
@@ -409,7 +419,3 @@ SELECT ticker, date,
        5e-2 / 10000 AS omega, 1e-1 AS alpha, 85e-2 AS beta
 FROM m
 """
-
-HISTORY_FOR_FIT_SQL = """
-SELECT ticker, count(*) AS n FROM q GROUP BY ticker HAVING count(*) > 756
-"""

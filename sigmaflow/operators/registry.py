@@ -10,12 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from sigmaflow.functions.columns import clean_ticker, count_if
+from sigmaflow.functions.columns import count_if
 from sigmaflow.operators.calendar import ordered_positions
 from sigmaflow.operators import sizing
-from sigmaflow.schemas import RUN_METRICS, RUNS
-
-RUN_FIELDS = [f.name for f in RUNS.fields]
+from sigmaflow.schemas import RUN_METRICS
 
 
 def latest_run_id(runs: DataFrame) -> int | None:
@@ -27,7 +25,7 @@ def latest_run_id(runs: DataFrame) -> int | None:
 def latest_run_summary(runs: DataFrame) -> DataFrame:
     """The newest run's row as stored; no row without runs."""
     top = runs.agg(F.max("run_id").alias("run_id"))
-    return runs.join(top, "run_id", "left_semi").select(*RUN_FIELDS)
+    return runs.join(top, "run_id", "left_semi").select(*runs.columns)
 
 
 def orphan_runs(forecasts: DataFrame, runs: DataFrame) -> DataFrame:
@@ -139,7 +137,7 @@ def integrity_check(bars: DataFrame, runs: DataFrame, forecasts: DataFrame) -> D
 
     Always eight rows, one per (table, rule). Lengths count characters.
     """
-    too_long = F.length(clean_ticker("ticker")) > 10
+    too_long = F.length(F.trim("ticker")) > 10
     b = bars.agg(count_if(too_long).alias("ticker_too_long"),
                  count_if(F.col("ticker").isNull() | F.col("date").isNull()).alias("null_key"))
     dup_runs = (runs.where(F.col("run_id").isNotNull()).groupBy("run_id").count()

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sigmaflow.operators import (backtest, forecasts as fc, garch, prices as px, registry,
                                  returns, sizing, volatility)
+from sigmaflow.plans.jobs import run_prices
 from sigmaflow.sources import export_files
 from sigmaflow.sources.tables import Tables
 
@@ -231,7 +232,7 @@ def risk_ratios(spark: SparkSession, root: str) -> DataFrame:
 def backtest_report(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     run = registry.latest_run_id(t.runs)
-    daily = backtest.daily_rows(t.forecasts, t.runs, px.prices(t.bars),
+    daily = backtest.daily_rows(t.forecasts, t.runs, run_prices(t, run),
                                 [run] if run is not None else [])
     return backtest.backtest_report(backtest.score_daily(daily), t.runs, run)
 
@@ -321,7 +322,7 @@ def forecasts_add_weights(spark: SparkSession, root: str) -> DataFrame:
 def run_store_metrics(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     run = registry.latest_run_id(t.runs)
-    daily = backtest.daily_rows(t.forecasts, t.runs, px.prices(t.bars),
+    daily = backtest.daily_rows(t.forecasts, t.runs, run_prices(t, run),
                                 [run] if run is not None else [])
     return registry.run_store_metrics(t.runs, backtest.score_daily(daily), run)
 

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sigmaflow import schemas
+from sigmaflow.functions.columns import clean_ticker
 from sigmaflow.operators import backtest, garch, prices as px, registry, returns, sizing, volatility
 from sigmaflow.session import committed, new_version, shared_dir
 from sigmaflow.sources import csv_sink
@@ -122,17 +123,23 @@ def forecast_job(spark: SparkSession, prices: DataFrame, out_dir: str,
     """Distributed walk-forward GARCH(1,1) forecasts for every ticker.
 
     Tickers are split into ``waves`` by a hash of the ticker; each wave is fitted as
-    one distributed job and committed to its own folder. A rerun after a stop skips
-    committed waves, so finished tickers are never refitted.
+    one distributed job and committed to its own folder. The folder's name holds the
+    settings and a checksum of the wave's returns, so a rerun after a stop reuses
+    exactly the waves that it would fit alike; with new prices or settings it fits anew.
     """
     if refit_every < 1:
         raise ValueError("refit_every must be at least 1")
     check = returns.history_check(prices, window, refit_every)
     short = check.where(~F.col("eligible"))
     wave = F.pmod(F.xxhash64("ticker"), F.lit(waves))
+    row = F.xxhash64("ticker", "date", "log_return")
+    marks = {r["wave"]: f"{r['n']}-{(r['low'] ^ r['high'] * 31) & 0xFFFFFFFFFFFFFFFF:016x}" for r in prices.groupBy(
+        wave.alias("wave")).agg(F.count("*").alias("n"), F.bit_xor(row).alias("low"),
+                                F.sum(F.shiftright(row, 20)).alias("high")).collect()}
+    settings = f"window={window},refit={refit_every},block={block or 0},waves={waves}"
     done = []
     for k in range(waves):
-        target = f"{out_dir}/fits/wave={k}"
+        target = f"{out_dir}/fits/{settings}/wave={k},returns={marks.get(k, 0)}"
         attempts = committed(spark, target, "attempt=")
         if not attempts:
             attempt = new_version(target).replace("/v=", "/attempt=")
@@ -171,8 +178,49 @@ def forecast_job_query(spark: SparkSession, root: str) -> DataFrame:
     return forecast_job(spark, q, out).forecasts
 
 
+# -- refreshing the stored prices ----------------------------------------------
+
+def price_refresh_job(spark: SparkSession, stored: DataFrame | None, bars: DataFrame, out_dir: str) -> DataFrame:
+    """Merge newly landed ``bars`` into the ``stored`` prices (with provenance) and write the
+    whole table as a new version of ``out_dir``.
+
+    Tickers and dates that the new downloads lack keep their rows. Returns one row per
+    ticker: its days, how many were added and how many restated, and its first and last.
+    """
+    before = stored if stored is not None else spark.createDataFrame([], schemas.PRICES_WITH_PROVENANCE)
+    target = new_version(out_dir)
+    px.write_prices(px.prices_upsert(before, bars), target)
+    after = spark.read.schema(schemas.PRICES_WITH_PROVENANCE).parquet(target)
+    values = [c for c in PRICE_FIELDS if c not in ("ticker", "date")]
+    old = before.select("ticker", "date", F.struct(*values).alias("_old"))
+    rows = after.select("ticker", "date", F.struct(*values).alias("_new")).join(old, ["ticker", "date"], "left")
+    return rows.groupBy("ticker").agg(
+        F.count("*").alias("n_days"), F.count_if(F.col("_old").isNull()).alias("n_added"),
+        F.count_if(F.col("_old").isNotNull() & ~F.col("_old").eqNullSafe(F.col("_new"))).alias("n_restated"),
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+
+
+def price_refresh_job_query(spark: SparkSession, root: str, cutoff: str = "2027-01-01 00:00:00") -> DataFrame:
+    """Load the downloads fetched before ``cutoff``, then refresh the table with the others."""
+    bars = Tables(spark, root).bars
+    fresh = bars.where(F.col("fetched_at") >= F.lit(cutoff).cast("timestamp_ntz")).select("batch_id").distinct()
+    out = shared_dir(spark, "price_refresh")
+    first = new_version(f"{out}/prices")
+    px.write_prices(px.prices_upsert(None, bars.join(fresh, "batch_id", "left_anti").select(*bars.columns)), first)
+    stored = spark.read.schema(schemas.PRICES_WITH_PROVENANCE).parquet(first)
+    return price_refresh_job(spark, stored, bars.join(fresh, "batch_id", "left_semi").select(*bars.columns),
+                             f"{out}/prices")
+
+
 # -- backtest ----------------------------------------------------------------
 
+def run_prices(tables: Tables, run_id: int | None) -> DataFrame:
+    """The prices that one run needs: only its tickers' bars are merged."""
+    names = [r.ticker for r in tables.forecasts.where(F.col("run_id") == F.lit(run_id))
+             .select("ticker").distinct().collect()]
+    return px.prices(tables.bars.where(clean_ticker("ticker").isin(names)))
+
+
 @dataclass
 class BacktestResult:
     report: DataFrame
@@ -202,8 +250,12 @@ def backtest_job(spark: SparkSession, runs: DataFrame, forecasts: DataFrame, pri
     out_dir = new_version(out_dir)
     configured.write.parquet(f"{out_dir}/runs_configured")
     configured = spark.read.parquet(f"{out_dir}/runs_configured")
-    weighted = registry.forecasts_add_weights(forecasts, configured, run)
-    weighted.write.partitionBy("run_id").parquet(f"{out_dir}/vol_forecasts")
+    # Only the run's own forecasts are written; the others are read where they stand.
+    mine = F.col("run_id") == F.lit(run)
+    weighted = registry.forecasts_add_weights(forecasts.where(mine), configured, run)
+    weighted.write.parquet(f"{out_dir}/vol_forecasts")
+    weighted = spark.read.schema(weighted.schema).parquet(f"{out_dir}/vol_forecasts")
+    others = forecasts.where(~mine | F.col("run_id").isNull())
     daily = backtest.daily_rows(forecasts, configured, prices, [run])
     scored = backtest.score_daily(daily)
     scored.write.parquet(f"{out_dir}/scores")
@@ -212,12 +264,12 @@ def backtest_job(spark: SparkSession, runs: DataFrame, forecasts: DataFrame, pri
     stored_runs.write.parquet(f"{out_dir}/backtest_runs")
     report = backtest.backtest_report(scored, configured, run)
     return BacktestResult(report, spark.read.parquet(f"{out_dir}/backtest_runs"),
-                          spark.read.parquet(f"{out_dir}/vol_forecasts"))
+                          others.unionByName(weighted, allowMissingColumns=True))
 
 
 def backtest_job_query(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return backtest_job(spark, t.runs, t.forecasts, px.prices(t.bars),
+    return backtest_job(spark, t.runs, t.forecasts, run_prices(t, registry.latest_run_id(t.runs)),
                         shared_dir(spark, "backtest")).report
 
 

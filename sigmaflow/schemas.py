@@ -63,6 +63,15 @@ FORECASTS = T.StructType([
     T.StructField("refit_day", T.BooleanType()),
 ])
 
+# Columns that scoring a run adds to the stored tables.
+ADDED_COLUMNS = {"backtest_runs": RUN_METRICS, "vol_forecasts": ["weight_raw", "weight"]}
+
+
+def with_added(schema: T.StructType, names: list[str]) -> T.StructType:
+    """``schema`` with nullable double columns ``names`` behind it."""
+    return T.StructType(schema.fields + [T.StructField(n, T.DoubleType()) for n in names])
+
+
 # Raw lines of exported CSV files.
 EXPORT_LINES = T.StructType([
     T.StructField("file_id", T.LongType()),

@@ -119,7 +119,7 @@ def price_export_load(lines: DataFrame) -> DataFrame:
     """One row per (ticker, date): the file with the latest path date wins, ties to
     the higher file id. Values are the file's, unrounded."""
     rows = price_rows(lines)
-    rank = F.struct(F.coalesce(F.col("path_date"), F.lit("0001-01-01").cast("date")), "file_id")
+    rank = F.struct(F.coalesce(F.col("path_date"), F.lit("0001-01-01").cast("date")), "file_id", "line_no")
     payload = F.struct("open", "high", "low", "close", "volume", "log_return")
     latest = rows.groupBy("ticker", "date").agg(F.max_by(payload, rank).alias("_v"))
     return latest.select("ticker", "date", "_v.*")

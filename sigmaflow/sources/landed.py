@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from sigmaflow.functions.columns import all_null, clean_ticker
+from sigmaflow.functions.columns import all_null
 from sigmaflow.schemas import VALUE_COLUMNS
 
 MAX_TICKER_LENGTH = 10
@@ -22,7 +22,7 @@ def quarantine_reason(max_ticker_length: int = MAX_TICKER_LENGTH):
     present = o.isNotNull() & h.isNotNull() & l.isNotNull() & c.isNotNull()
     out_of_range = (h < l) | (o < l) | (o > h) | (c < l) | (c > h)
     bad_close = c.isNull() | F.isnan(c) | (c <= 0)
-    return (F.when(F.length(clean_ticker("ticker")) > max_ticker_length, F.lit("ticker_too_long"))
+    return (F.when(F.length(F.trim("ticker")) > max_ticker_length, F.lit("ticker_too_long"))
             .when(all_null(VALUE_COLUMNS), F.lit("empty"))
             .when(bad_close, F.lit("bad_close"))
             .when(present & out_of_range, F.lit("bad_range"))

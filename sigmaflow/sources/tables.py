@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, types as T
 
 from sigmaflow import schemas
 
@@ -19,14 +19,20 @@ def read_bars(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.BARS).parquet(path)
 
 
+def _read_scored(spark: SparkSession, path: str, schema: T.StructType, added: list[str]) -> DataFrame:
+    """A table with those of its ``added`` columns that are stored."""
+    present = set(spark.read.parquet(path).columns)
+    return spark.read.schema(schemas.with_added(schema, [c for c in added if c in present])).parquet(path)
+
+
 def read_runs(spark: SparkSession, path: str) -> DataFrame:
-    """The run registry."""
-    return spark.read.schema(schemas.RUNS).parquet(path)
+    """The run registry, with metrics if some were stored."""
+    return _read_scored(spark, path, schemas.RUNS, schemas.ADDED_COLUMNS["backtest_runs"])
 
 
 def read_forecasts(spark: SparkSession, path: str) -> DataFrame:
-    """Stored walk-forward forecasts."""
-    return spark.read.schema(schemas.FORECASTS).parquet(path)
+    """Stored walk-forward forecasts, with weights if some were stored."""
+    return _read_scored(spark, path, schemas.FORECASTS, schemas.ADDED_COLUMNS["vol_forecasts"])
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -67,8 +73,8 @@ class Tables:
 STORE_SCHEMAS = {
     "bars": schemas.BARS,
     "prices": schemas.PRICES_WITH_PROVENANCE,
-    "backtest_runs": schemas.RUNS,
-    "vol_forecasts": schemas.FORECASTS,
+    "backtest_runs": schemas.with_added(schemas.RUNS, schemas.ADDED_COLUMNS["backtest_runs"]),
+    "vol_forecasts": schemas.with_added(schemas.FORECASTS, schemas.ADDED_COLUMNS["vol_forecasts"]),
 }
 
 

@@ -84,3 +84,18 @@ def test_changing_a_return_changes_no_earlier_forecast(spark):
     cut = dates.index(sorted(base)[115 - 100])
     for d in dates[:cut + 1]:
         assert base[d] == after[d]
+
+
+def test_many_targets_on_one_ticker_are_sliced_without_loss(spark, monkeypatch):
+    numbered = garch.numbered_returns(prices_frame(spark, "AAA", np.random.default_rng(3).normal(0, 0.01, 90).tolist()))
+    targets = numbered.where("i >= 59").crossJoin(spark.range(5).withColumnRenamed("id", "run_id")).select(
+        "run_id", "ticker", "date", F.col("i").alias("as_of"), F.lit(60).alias("window_size"),
+        F.lit(0.05).alias("omega_pct"), F.lit(0.1).alias("alpha"), F.lit(0.85).alias("beta"))
+    targets = spark.createDataFrame(targets.collect(), targets.schema)
+    rows = lambda: sorted(tuple(r) for r in garch.evaluate_windows(numbered, targets, 60).collect())
+    whole = rows()
+    monkeypatch.setattr(garch, "SLICE_TARGETS", 7)
+    sliced = rows()
+    assert len(whole) == len(sliced) == 155
+    assert [r[:3] for r in whole] == [r[:3] for r in sliced]
+    assert np.allclose([r[3:] for r in whole], [r[3:] for r in sliced])

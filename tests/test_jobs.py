@@ -144,3 +144,44 @@ def test_forecast_job_resumes_after_a_failed_wave(spark, scratch, monkeypatch):
     assert out.forecasts.count() == 14 + 19 + 16
     attempts = [d for _, ds, _ in os.walk(f"{scratch}/fits") for d in ds if d.startswith("attempt=")]
     assert len(attempts) == 3
+
+
+def test_forecast_job_refits_when_prices_or_settings_change(spark, scratch):
+    short = prices_frame(spark, "AAA", simulated(70, 1)).unionByName(prices_frame(spark, "BBB", simulated(70, 2)))
+    longer = prices_frame(spark, "AAA", simulated(80, 1)).unionByName(prices_frame(spark, "BBB", simulated(80, 2)))
+    run = lambda q, waves: jobs.forecast_job(spark, q, scratch, window=60, refit_every=5, waves=waves).forecasts
+    rows = lambda df: sorted((r.ticker, r.date) for r in df.collect())
+    assert len(rows(run(short, 2))) == 20
+    assert len(rows(run(longer, 2))) == 40
+    assert rows(run(longer, 3)) == rows(run(longer, 2))
+
+
+def test_scores_of_one_run_survive_scoring_another(spark, scratch):
+    from sigmaflow.sources.tables import read_forecasts, read_runs
+    created = dt.datetime(2024, 6, 1)
+    runs = spark.createDataFrame([(k, "AAA", 756, 1, None, None, None, None, created) for k in (1, 2)], schemas.RUNS)
+    q = prices_frame(spark, "AAA", [0.01, -0.02, 0.015, 0.03, -0.01, 0.02])
+    fc = spark.createDataFrame([(r, "AAA", d, 0.2, 5e-6, 0.1, 0.85, True) for r in (1, 2) for d in days(6)],
+                               schemas.FORECASTS)
+    first = jobs.backtest_job(spark, runs, fc, q, f"{scratch}/a", run_id=2)
+    first.runs.write.parquet(f"{scratch}/runs")
+    first.forecasts.write.parquet(f"{scratch}/forecasts")
+    second = jobs.backtest_job(spark, read_runs(spark, f"{scratch}/runs"), read_forecasts(spark, f"{scratch}/forecasts"),
+                               q, f"{scratch}/b", run_id=1)
+    assert all(r.sharpe_ratio is not None for r in second.runs.collect())
+    assert second.forecasts.where("weight_raw is null").count() == 0
+    assert second.forecasts.count() == 12
+
+
+def test_price_refresh_keeps_what_new_downloads_lack(spark, scratch):
+    from helpers import series_bars
+    from sigmaflow.session import latest_version
+    old = series_bars(spark, "AAA", [10, 11, 12], batch=1)
+    first = jobs.price_refresh_job(spark, None, old, scratch)
+    assert [(r.ticker, r.n_days, r.n_added, r.n_restated) for r in first.collect()] == [("AAA", 2, 2, 0)]  # a download's first bar has no return
+    stored = spark.read.schema(schemas.PRICES_WITH_PROVENANCE).parquet(latest_version(spark, scratch))
+    late = dt.datetime(2025, 1, 1)
+    new = series_bars(spark, "BBB", [5, 6], batch=2, fetched=late).unionByName(
+        series_bars(spark, "AAA", [10, 22], batch=3, fetched=late))
+    rows = jobs.price_refresh_job(spark, stored, new, scratch).orderBy("ticker").collect()
+    assert [(r.ticker, r.n_days, r.n_added, r.n_restated) for r in rows] == [("AAA", 2, 0, 1), ("BBB", 1, 1, 0)]
