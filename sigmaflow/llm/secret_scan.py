@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.pipeline import Pipeline
 from pyspark.sql import Column, DataFrame, functions as F
 
+from sigmaflow.llm.tables import stored
+
 #: At least 16 characters of keys and paths, with a digit among them.
 CANDIDATE = r"(?<![A-Za-z0-9_+/=.\-])(?=[A-Za-z_+/=.\-]*+[0-9])[A-Za-z0-9_+/=.\-]{16,}"
 #: Characters before and after a candidate that are looked at.
@@ -77,6 +79,7 @@ def train_forest(labelled: DataFrame, trees: int = 40, depth: int = 6, seed: int
     known = labelled.dropna(subset=["text", "finding", "is_secret"]).select(
         "text", F.col("finding").alias("judged"), F.col("is_secret").cast("double").alias("label"))
     rows = with_features(find_candidates(known, ["judged", "label"]).where("finding = judged"))
+    rows = stored(rows.select("label", *FEATURES), "findings")  # the learner reads them several times
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed)
     return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(rows)
 
