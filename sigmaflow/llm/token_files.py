@@ -33,7 +33,9 @@ BLOCK_SCHEMA = ("part int, before long, doc_ids array<long>, lengths array<int>,
 _MARK = "\x01"
 #: The byte counts that the control bytes 0 to 255 stand for.
 _COUNTS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
-_tokenizers: dict[str, object] = {}
+#: Text of a block, and words whose ids a worker remembers.
+BLOCK_BYTES, REMEMBERED = 8 << 20, 1_000_000
+_encoders: dict[str, WordEncoder] = {}
 
 
 def pack(values: np.ndarray) -> tuple[bytes, bytes]:
@@ -55,29 +57,63 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
     return out.view("<u4").reshape(-1)
 
 
-def _tokenizer(definition: str):
-    if definition not in _tokenizers:
-        from tokenizers import Tokenizer
-
-        _tokenizers.clear()
-        _tokenizers[definition] = Tokenizer.from_str(definition)
-    return _tokenizers[definition]
+class WordEncoder:
+    """A tokenizer that encodes each word once while it is remembered."""
 
+    def __init__(self, definition: str):
+        from tokenizers import Tokenizer
 
-def _one_by_one(tokenizer, texts: list[str]) -> list[np.ndarray]:
-    found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-    return [np.array(x.ids, np.int64) for x in found]
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.mark = self.whole([_MARK])[0]
+        assert len(self.mark) == 1, "the tokenizer must have one id for the mark"
+        self.forget()
+
+    def forget(self) -> None:
+        self.words = pa.array([], pa.large_string())
+        self.starts, self.counts, self.ids = (np.zeros(0, t) for t in (np.int64, np.int64, np.int32))
+
+    def whole(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        return [np.array(x.ids, np.int32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def places(self, words: pa.Array) -> np.ndarray:
+        """Where each of the distinct ``words`` stands in ``starts`` and ``counts``."""
+        words = words.cast(pa.large_string())
+        if len(self.words) + len(words) > REMEMBERED:
+            self.forget()
+        at = pc.index_in(words, self.words).fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
+        missing = at < 0
+        fresh = words.filter(pa.array(missing))
+        at[missing] = len(self.words) + np.arange(len(fresh))
+        texts = fresh.to_pylist()
+        ids = np.concatenate([np.zeros(0, np.int32), *self.whole(
+            [f" {_MARK} ".join([*texts[k: k + 1000], ""]) for k in range(0, len(texts), 1000)])])
+        ends = np.flatnonzero(ids == self.mark[0])
+        assert len(ends) == len(texts)
+        starts = np.concatenate([[0], ends + 1])[: len(ends)].astype(np.int64)
+        self.starts = np.concatenate([self.starts, starts + len(self.ids)])
+        self.counts = np.concatenate([self.counts, ends - starts])
+        self.ids = np.concatenate([self.ids, ids])
+        self.words = pa.concat_arrays([self.words, fresh])
+        return at
+
+
+def _encoder(definition: str) -> WordEncoder:
+    if definition not in _encoders:
+        _encoders.clear()
+        _encoders[definition] = WordEncoder(definition)
+    return _encoders[definition]
 
 
 def encode_texts(definition: str, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts in a row, and how many each text has (a null text: none).
 
     The tokenizer must drop white space and never join across it. Then a text's ids are
-    those of its words, and each distinct word of the batch is encoded only once. A
+    those of its words, and each distinct word is encoded only once. A
     comma or full stop behind a word is a pre-token of its own and is parted from it.
     Texts that may hold a special token or the mark between words are encoded whole.
     """
-    tokenizer = _tokenizer(definition)
+    encoder = _encoder(definition)
     texts = texts.cast(pa.large_string()).fill_null("")
     odd = pc.match_substring_regex(texts, "<\\||" + _MARK).to_numpy(zero_copy_only=False)
     plain = texts.filter(pa.array(~odd)) if odd.any() else texts
@@ -85,22 +121,14 @@ def encode_texts(definition: str, texts: pa.Array) -> tuple[np.ndarray, np.ndarr
     parted = pc.replace_substring_regex(pc.ascii_lower(plain), pattern=r"(\p{L})([,.]+)(\s|$)",
                                         replacement=r"\1 \2\3")
     offsets, codes, words = split_words(parted.take(pa.array(np.arange(len(parted)))))
-    words, pieces = words.to_pylist(), []
-    for k in range(0, len(words), 1000):
-        pieces.append(f" {_MARK} ".join([*words[k: k + 1000], ""]))
-    ids = np.concatenate([np.zeros(0, np.int64), *_one_by_one(tokenizer, pieces)])
-    mark = _one_by_one(tokenizer, [_MARK])[0]
-    assert len(mark) == 1, "the tokenizer must have one id for the mark"
-    ends = np.flatnonzero(ids == mark[0])
-    assert len(ends) == len(words)
-    starts = np.concatenate([[0], ends[:-1] + 1]) if len(ends) else ends
-    per_word = (ends - starts)[codes]
+    at = encoder.places(words)[codes]
+    per_word = encoder.counts[at]
     totals = np.concatenate([[0], np.cumsum(per_word)])
-    flat, lengths = ids[spread(starts[codes], per_word)], np.diff(totals[offsets])
+    flat, lengths = encoder.ids[spread(encoder.starts[at], per_word)], np.diff(totals[offsets])
     if not odd.any():
         return flat, lengths
     own = iter(np.split(flat, np.cumsum(lengths)[:-1]))
-    apart = iter(_one_by_one(tokenizer, texts.filter(pa.array(odd)).to_pylist()))
+    apart = iter(encoder.whole(texts.filter(pa.array(odd)).to_pylist()))
     rows = [next(apart) if x else next(own) for x in odd]
     return np.concatenate(rows), np.array([len(x) for x in rows])
 
@@ -109,7 +137,7 @@ def _blocks(definition: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = 0
         for batch in batches:
-            for rows in text_slices(batch):
+            for rows in text_slices(batch, BLOCK_BYTES):
                 flat, lengths = encode_texts(definition, rows.column(1))
                 flat, lengths = np.insert(flat, np.cumsum(lengths), end_id), lengths + 1
                 found, at, times = np.unique(flat, return_inverse=True, return_counts=True)
