@@ -34,7 +34,7 @@ _MARK = "\x01"
 #: The byte counts that the control bytes 0 to 255 stand for.
 _COUNTS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
 #: Text of a block, and words whose ids a worker remembers.
-BLOCK_BYTES, REMEMBERED = 8 << 20, 1_000_000
+BLOCK_BYTES, REMEMBERED = 4 << 20, 500_000
 _encoders: dict[str, WordEncoder] = {}
 
 
@@ -73,8 +73,9 @@ class WordEncoder:
         self.starts, self.counts, self.ids = (np.zeros(0, t) for t in (np.int64, np.int64, np.int32))
 
     def whole(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text."""
-        return [np.array(x.ids, np.int32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        """The ids of each text, some at a time: the tokenizer's own results are many times as large."""
+        return [np.array(x.ids, np.int32) for k in range(0, len(texts), 16)
+                for x in self.tokenizer.encode_batch_fast(texts[k: k + 16], add_special_tokens=False)]
 
     def places(self, words: pa.Array) -> np.ndarray:
         """Where each of the distinct ``words`` stands in ``starts`` and ``counts``."""
