@@ -33,10 +33,6 @@ def current_next_day(store: PriceStore, forecasts: DataFrame, runs: DataFrame) -
     (NULL while no bar of the run's ticker has arrived)."""
     with_fc = forecasts.select("run_id").distinct().join(runs.select("run_id"), "run_id", "inner")
     stored = store.table("next_day")
-    if stored is None:
-        return with_fc.select("run_id", F.lit(None).cast("string").alias("ticker"),
-                              F.lit(None).cast("date").alias("as_of_date"),
-                              F.lit(None).cast("double").alias("forecasted_vol"))
     latest = (forecasts.join(runs.select("run_id"), "run_id", "inner")
               .groupBy("run_id").agg(F.max_by("ticker", "date").alias("ticker")))
     return (with_fc.join(latest, "run_id", "left")
