@@ -146,18 +146,21 @@ def fit_language_model(labelled: DataFrame, per_language: int = 1000, steps: int
     for each language.
 
     The texts are those with the smallest hashes, and the window's place in a text
-    follows the hash too, so reruns agree. Rows without a text or language are skipped.
+    follows the hash too, so reruns agree. Copies of a text count once. Rows without a text
+    or language are skipped.
     """
     rows = labelled.select("text", "lang").where("lang is not null and text is not null and length(text) > 0")
-    counts = rows.groupBy("lang").count()
-    hashed = rows.withColumn("h", F.xxhash64("text")).join(counts, "lang")
-    # A threshold on the hash leaves about twice the rows wanted of each language to rank.
-    near = hashed.where((F.col("count") <= 4 * per_language)
-                        | (F.shiftrightunsigned("h", 33) < 2.0 * per_language / F.col("count") * 2**31))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("h", "text"))
+    hashed = rows.withColumn("h", F.xxhash64("text"))
+    counts = hashed.groupBy("lang").agg(F.approx_count_distinct("h").alias("texts"))
+    # A threshold on the hash leaves about twice the texts wanted of each language to rank.
+    near = hashed.join(counts, "lang").where(
+        (F.col("texts") <= 4 * per_language)
+        | (F.shiftrightunsigned("h", 33) < 2.0 * per_language / F.col("texts") * 2**31))
     at = 1 + F.pmod("h", F.greatest(F.lit(1), F.length("text") - WINDOW))
-    chosen = (near.withColumn("r", rank).where(F.col("r") <= per_language)
-              .select("lang", "h", F.substring("text", at.cast("int"), WINDOW).alias("piece")))
+    pieces = (near.select("lang", "h", F.substring("text", at.cast("int"), WINDOW).alias("piece"))
+              .groupBy("lang", "h").agg(F.min("piece").alias("piece")))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
+    chosen = pieces.withColumn("r", rank).where(F.col("r") <= per_language)
     sample = sorted((r.lang, r.h, r.piece) for r in chosen.collect())
     return train([p.encode("utf-8", "replace") for _, _, p in sample], [k for k, _, _ in sample], steps)
 

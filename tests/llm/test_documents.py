@@ -233,3 +233,11 @@ def test_languages_of_unseen_texts(make_docs):
     assert [got[k].lang_pred for k in (1, 2, 3, 4)] == ["und", "und", "und", "one"]
     nothing = language_id.fit_language_model(make_docs([(1, "text", None)]))
     assert {r.lang_pred for r in language_id.identify_languages(make_docs(rows), nothing).collect()} == {"und"}
+
+
+def test_copies_of_a_text_do_not_change_the_language_model(make_docs):
+    rows = [(k, prose(k, 40), "one") for k in range(5)] + [(k, prose(k, 40).upper(), "two") for k in range(5, 9)]
+    copies = [(k, *rows[0][1:]) for k in range(100, 130)]
+    plain, repeated = (language_id.fit_language_model(make_docs(x), per_language=3, steps=3)
+                       for x in (rows, rows + copies))
+    assert all((plain.weights[k] == repeated.weights[k]).all() for k in plain.weights)
