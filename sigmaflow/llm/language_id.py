@@ -153,7 +153,8 @@ def fit_language_model(labelled: DataFrame, per_language: int = 1000, steps: int
     hashed = rows.withColumn("h", F.xxhash64("text"))
     counts = hashed.groupBy("lang").agg(F.approx_count_distinct("h").alias("texts"))
     # A threshold on the hash leaves about twice the texts wanted of each language to rank.
-    near = hashed.join(counts, "lang").where(
+    # The counts have one row for each language, as the network has outputs, so they are broadcast.
+    near = hashed.join(F.broadcast(counts), "lang").where(
         (F.col("texts") <= 4 * per_language)
         | (F.shiftrightunsigned("h", 33) < 2.0 * per_language / F.col("texts") * 2**31))
     at = 1 + F.pmod("h", F.greatest(F.lit(1), F.length("text") - WINDOW))
