@@ -7,12 +7,14 @@ largest score in every block. The commonest words are not looked up: together th
 lift any block to the threshold, so what they could add at most is counted in advance.
 The largest scores of a passage's other words are summed by block, blocks that stay below
 the threshold are skipped, and only the items of the rest are scored. Items above the
-threshold are verified on word runs of their question (all but the last sentence) and
-answer (the last one).
+threshold are verified on their question (all but the last sentence) and answer (the last
+one): by the word runs that the passage holds, which stand any distance apart, or by aligning
+the words, where one altered word costs one word and not all runs that hold it.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -47,7 +49,8 @@ def _sums(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 class ItemIndex:
     """Scores of each word for a bounded set of items, and its largest score by block."""
 
-    def __init__(self, items: list[tuple[int, str]], threshold: float = THRESHOLD):
+    def __init__(self, items: list[tuple[int, str]], threshold: float = THRESHOLD,
+                 overlap: float = OVERLAP):
         sentences = [[x for x in re.split(r"(?<=[.?!])\s+|\n", text) if x.strip()] for _, text in items]
         offsets, codes, dictionary = _split(pa.array([x for own in sentences for x in own], pa.string()))
         self.words, self.threshold = dictionary.to_pylist(), threshold
@@ -60,7 +63,8 @@ class ItemIndex:
                 self.ids.append(item_id)
                 self.coded.append(np.concatenate(parts))
                 self.questions.append(sum(map(len, parts[:-1])) or len(parts[0]))
-        self.longest = max(map(len, self.coded), default=1)
+        # An item with words put in between is longer than the item itself.
+        self.longest = math.ceil(max(map(len, self.coded), default=1) * (2 - overlap)) + 1
         size, n = len(self.words), len(self.ids)
         pairs = [np.unique(x, return_counts=True) for x in self.coded]
         item = np.repeat(np.arange(n), [len(w) for w, _ in pairs])
@@ -107,21 +111,36 @@ class ItemIndex:
                 yield item, min(1.0, score)
 
     def overlaps(self, passage: np.ndarray, item: int) -> tuple[float, float]:
-        """Shares of the question's and of the answer's word runs that the passage holds."""
+        """Shares of the question and of the answer that the passage holds."""
         text, cut = self.coded[item], self.questions[item]
         return _shared(passage, text[:cut]), _shared(passage, text[cut:])
 
 
 def _shared(passage: np.ndarray, part: np.ndarray) -> float:
-    """Share of the runs of ``RUN`` words of ``part`` that ``passage`` holds (an empty part: all)."""
+    """Share of ``part`` that ``passage`` holds, by runs of ``RUN`` words or by alignment, whichever is
+    larger (an empty part: all)."""
     width = min(RUN, len(part))
     if not width:
         return 1.0
-    if len(passage) < width:
-        return 0.0
     runs = {x.tobytes() for x in np.lib.stride_tricks.sliding_window_view(part, width)}
-    held = {x.tobytes() for x in np.lib.stride_tricks.sliding_window_view(passage, width)}
-    return len(runs & held) / len(runs)
+    held = {x.tobytes() for x in np.lib.stride_tricks.sliding_window_view(passage, width)} \
+        if len(passage) >= width else set()
+    if runs <= held:
+        return 1.0
+    # One altered word of three or four leaves the part recognisable, so they count as RUN words.
+    size = max(len(part), RUN) if len(part) > 2 else len(part)
+    return max(len(runs & held) / len(runs), (size - _edits(passage, part)) / size)
+
+
+def _edits(passage: np.ndarray, part: np.ndarray) -> int:
+    """The fewest words to alter, drop or put in between that make ``part`` a stretch of ``passage``."""
+    at = np.arange(len(passage) + 1)
+    cost = np.zeros(len(at), np.int64)  # the stretch may begin anywhere
+    for word in part:
+        own = cost + 1
+        own[1:] = np.minimum(own[1:], cost[:-1] + (passage != word))
+        cost = np.minimum.accumulate(own - at) + at
+    return int(cost.min())
 
 
 def _search(index: ItemIndex, overlap: float):
@@ -169,8 +188,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD,
 
     Words are runs of letters and digits, lower-cased. Returns one row for each leaked item
     of a document: ``score`` (share of the item's own BM25 score), ``question_overlap`` and
-    ``answer_overlap`` (share of their runs of five words, both at least ``overlap``; a
-    shorter part is one run) and ``first_word`` of the passage. Null and empty texts on
+    ``answer_overlap`` (share of their runs of five words, or of their words in an alignment if
+    that is more; both at least ``overlap``) and ``first_word`` of the passage. A part of three
+    or four words counts as five, so that it may lose one; one of one or two words must be whole,
+    as the question alone is no leak. Null and empty texts on
     either side match nothing; equal items are all reported; other columns are ignored;
     rows that repeat a doc_id are searched each.
 
@@ -189,5 +210,5 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD,
         rows = sorted((r.item_id, r.text) for r in own.collect())
         if len(rows) > INDEX_ITEMS:
             raise ValueError("an item occurs too often; remove copies of items first")
-        out = out.unionByName(texts.mapInArrow(_search(ItemIndex(rows, threshold), overlap), FOUND))
+        out = out.unionByName(texts.mapInArrow(_search(ItemIndex(rows, threshold, overlap), overlap), FOUND))
     return out

@@ -173,6 +173,18 @@ def test_leaks_are_found_and_near_misses_left(spark, make_docs):
     assert decontamination.find_leaks(make_docs(rows), table.limit(0)).count() == 0
 
 
+def test_one_changed_word_does_not_hide_a_leak(spark, make_docs):
+    items = [(k, prose(150 + k, 14) + ". " + prose(180 + k, k) + ".") for k in (3, 4, 7, 12)]
+    rows, want = [], set()
+    for item_id, text in items:
+        words = text.split()
+        for k in range(len(words)):
+            want.add((len(rows), item_id))
+            rows.append((len(rows), " ".join([prose(7, 40), *words[:k], "altered.", *words[k + 1:], prose(8, 40)])))
+    got = decontamination.find_leaks(make_docs(rows), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == want
+
+
 # -- licences --------------------------------------------------------------------
 
 def test_automaton_knows_every_run():
