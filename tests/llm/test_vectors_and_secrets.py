@@ -44,3 +44,21 @@ def test_forest_tells_keys_from_digests(spark):
     got = secret_scan.scan_secrets(docs, forest).orderBy("start").collect()
     assert [(x.doc_id, two[x.start: x.start + x.length]) for x in got] == [(1, sha(901)), (1, sha(903))]
     assert got[0].preview == sha(901)[:4]
+
+
+def test_values_of_secret_names_are_candidates(spark):
+    # All keys and passwords here are made up.
+    texts = {"password=aB3dE5gH7jK9mN1pQ3": "aB3dE5gH7jK9mN1pQ3", "API_KEY=04db04db04db04db04db": "04db04db04db04db04db",
+             'é password = "hunter2secret9"': "hunter2secret9", "DB_PASSWORD: 'letters'": "letters",
+             "pwd=p@ss!w0rd, user=x": "p@ss!w0rd", "my_production_token_2024_b=abc!d": "abc!d",
+             "Authorization: Bearer abc.def": "abc.def", "x aGVsbG8gd29ybGQgMTIz== y": "aGVsbG8gd29ybGQgMTIz==",
+             "id_of_the_row_0001=04db04db04db04db": "04db04db04db04db", "author: somebody": None, "no value": None}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {(x.doc_id, x.finding): x for x in secret_scan.with_features(secret_scan.find_candidates(docs, ["doc_id"])).collect()}
+    for k, (text, finding) in enumerate(texts.items()):
+        if finding is None:
+            assert not any(i == k for i, _ in got)
+        else:
+            assert text[got[k, finding].start:].startswith(finding)
+            assert got[k, finding].secret_words == (k not in (7, 8))
+            assert got[k, finding].assigned or k in (6, 7)
