@@ -2,8 +2,8 @@
 
 Every three consecutive lines of a text are hashed. A window that occurs more than
 once in the corpus keeps its first occurrence; all lines that later occurrences cover
-are removed, except those that a first occurrence needs. So every passage of three
-lines that occurs anywhere still stands at its first place.
+are removed, except where they overlap that window's own first occurrence. So every line
+that is removed still stands at an earlier place.
 """
 
 from __future__ import annotations
@@ -39,15 +39,14 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("row"))
     windows = _windows(rows, ["doc_id", "row"])
-    place = F.struct("doc_id", "row", "first")
+    place = F.struct("doc_id", "row", "first", "last")
     repeated = (windows.groupBy("h1", "h2").agg(F.min(place).alias("keep"), F.count("*").alias("times"))
                 .where("times > 1").select("h1", "h2", "keep"))
-    found = (windows.join(repeated, ["h1", "h2"])
-             .select("doc_id", "row", "first", "last", (place == F.col("keep")).alias("kept")))
-    covered = F.explode(F.sequence("first", "last"))
-    # A covered line goes unless a first occurrence needs it.
-    removed = (found.select("doc_id", "row", "kept", covered.alias("line")).groupBy("doc_id", "row", "line")
-               .agg(F.bool_or("kept").alias("kept")).where(~F.col("kept"))
+    later = windows.join(repeated, ["h1", "h2"]).where(place != F.col("keep"))
+    # A later occurrence may overlap the first one of the same window, which stays.
+    same = (F.col("doc_id") == F.col("keep.doc_id")) & (F.col("row") == F.col("keep.row"))
+    start = F.when(same, F.greatest("first", F.col("keep.last") + 1)).otherwise(F.col("first"))
+    removed = (later.select("doc_id", "row", F.explode(F.sequence(start, "last")).alias("line")).distinct()
                .groupBy("doc_id", "row").agg(F.sort_array(F.collect_list("line")).alias("removed")))
     out = rows.join(removed, ["doc_id", "row"], "left").withColumn("removed", F.coalesce("removed", F.array().cast("array<int>")))
     lines = F.split("text", "\n", -1)

@@ -114,6 +114,12 @@ def test_first_occurrence_of_repeated_lines_stays(make_docs):
     assert (got[5].text, got[5].n_lines, got[6].text) == (None, 0, "")
 
 
+def test_repeated_lines_go_from_every_group_of_copies(make_docs):
+    rows = [(1, "p1\np2\np3"), (2, "x\np1\np2\np3\ny"), (3, "x\np1\np2\np3\ny")]
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(make_docs(rows)).collect()}
+    assert got == {1: rows[0][1], 2: "x\ny", 3: ""}
+
+
 # -- mixing and sharding ---------------------------------------------------------
 
 def test_mixture_meets_its_targets(make_docs):
