@@ -3,19 +3,32 @@
 Every three consecutive lines of a text are hashed. A window that occurs more than
 once in the corpus keeps its first occurrence; all lines that later occurrences cover
 are removed, except where they overlap that window's own first occurrence. So every line
-that is removed still stands at an earlier place.
+that is removed still stands at an earlier place. Long lines are first cut into pieces that
+count as lines here, so that a passage on a single line is found too.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 LINES = 3
+#: Lines of more words are cut into pieces: at the ends of sentences, and after 16 words without one.
+LONG_LINE = 50
+PIECE = r"\s*(?:\S*[^\s.!?]\s+){0,15}\S+\s*"
+
+
+def _pieces(text: str) -> Column:
+    """The lines of ``text``, long ones in pieces: an array of ``line`` number and ``piece``."""
+    def cut(line: Column, number: Column) -> Column:
+        long = (F.length(line) > 2 * LONG_LINE) & (F.regexp_count(line, F.lit(r"\S+")) > LONG_LINE)
+        pieces = F.when(long, F.regexp_extract_all(line, F.lit(PIECE), F.lit(0))).otherwise(F.array(line))
+        return F.transform(pieces, lambda x: F.struct(number.alias("line"), x.alias("piece")))
+    return F.flatten(F.transform(F.split(text, "\n", -1), cut))
 
 
 def _windows(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Each window over the lines that aren't blank: ``first`` and ``last`` line, 128-bit hash."""
-    numbered = F.transform(F.split("text", "\n", -1), lambda x, i: F.struct(i.alias("at"), F.trim(x).alias("line")))
+    numbered = F.transform(_pieces("text"), lambda x, i: F.struct(i.alias("at"), F.trim(x["piece"]).alias("line")))
     filled = rows.select(*keys, F.filter(numbered, lambda x: x["line"] != "").alias("filled"))
     count = F.size("filled") - (LINES - 1)
     shifted = [F.slice("filled", k + 1, count).alias(f"l{k}") for k in range(LINES)]
@@ -31,8 +44,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     Lines end at a newline and are compared without outer blanks; blank lines are passed
     over, and removed where they lie between removed ones. The first occurrence is the one
     with the smallest doc_id and position. Returns ``doc_id``, ``text`` without the removed
-    lines, ``n_lines``, ``n_removed`` and ``removed`` (line numbers from 0). A text of fewer
-    than three lines that are not blank is left as it is; a null text stays null with no
+    lines, ``n_lines``, ``n_removed`` and ``removed`` (numbers from 0 of the lines removed whole;
+    a long line can also lose some of its pieces). A text of fewer than three lines and pieces
+    that are not blank is left as it is; a null text stays null with no
     lines; other columns are ignored. Rows that
     repeat a doc_id with another text are compared like any others; rows equal in both are
     treated alike.
@@ -48,9 +62,13 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     start = F.when(same, F.greatest("first", F.col("keep.last") + 1)).otherwise(F.col("first"))
     removed = (later.select("doc_id", "row", F.explode(F.sequence(start, "last")).alias("line")).distinct()
                .groupBy("doc_id", "row").agg(F.sort_array(F.collect_list("line")).alias("removed")))
-    out = rows.join(removed, ["doc_id", "row"], "left").withColumn("removed", F.coalesce("removed", F.array().cast("array<int>")))
-    lines = F.split("text", "\n", -1)
-    stay = F.filter(lines, lambda x, i: ~F.array_contains("removed", i))
-    return out.select("doc_id", F.when(F.size("removed") > 0, F.array_join(stay, "\n")).otherwise(F.col("text"))
-                      .alias("text"), F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
-                      F.size("removed").alias("n_removed"), "removed")
+    out = rows.join(removed, ["doc_id", "row"], "left")
+    out = out.withColumn("n_lines", F.coalesce(F.size(F.split("text", "\n", -1)), F.lit(0)))
+    stay = F.filter(_pieces("text"), lambda x, i: ~F.array_contains("removed", i))
+    out = out.withColumn("stay", F.when(F.col("removed").isNotNull(), stay))
+    joined = F.transform("stay", lambda x, i: F.concat(
+        F.when(F.get("stay", i - 1)["line"] != x["line"], "\n").otherwise(""), x["piece"]))
+    gone = F.array_except(F.sequence(F.lit(0), F.col("n_lines") - 1), F.col("stay.line"))
+    gone = F.when(F.col("stay").isNotNull(), gone).otherwise(F.array().cast("array<int>"))
+    return out.select("doc_id", F.when(F.col("stay").isNotNull(), F.array_join(joined, "")).otherwise(F.col("text"))
+                      .alias("text"), "n_lines", F.size(gone).alias("n_removed"), gone.alias("removed"))

@@ -120,6 +120,16 @@ def test_repeated_lines_go_from_every_group_of_copies(make_docs):
     assert got == {1: rows[0][1], 2: "x\ny", 3: ""}
 
 
+def test_repeated_passages_on_one_line_are_removed(make_docs):
+    long = prose(3, 60)
+    rows = [(1, long), (2, long), (3, f"own start\n{long}\nown end"), (4, f"{prose(4, 20)}. {long}. Own end."),
+            (5, f"{prose(5, 60)}  \n\n x")]
+    got = {r.doc_id: r for r in line_dedup.remove_repeated_lines(make_docs(rows)).collect()}
+    assert (got[1].text, got[2].text, got[2].removed, got[5].text) == (long, "", [0], rows[4][1])
+    assert (got[3].text, got[3].removed) == ("own start\nown end", [1])
+    assert got[4].text.startswith(prose(4, 20)) and len(got[4].text.split()) < 40 and got[4].n_removed == 0
+
+
 # -- mixing and sharding ---------------------------------------------------------
 
 def test_mixture_meets_its_targets(make_docs):
