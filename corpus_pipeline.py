@@ -17,9 +17,15 @@ def readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates (runs of five words, 0.8 or more)."""
+    """Keep one document of each group of near duplicates (runs of five words, 0.8 or more).
+
+    Of rows equal in doc_id and text one stays; other texts of a kept doc_id stay too.
+    """
     groups = near_duplicates.near_duplicates(docs, width=5, percent=80)
-    return rows_among(docs, groups.where("kept").select("doc_id"), "doc_id")
+    kept = rows_among(docs, groups.where("kept").select("doc_id").distinct(), "doc_id")
+    copies = source_mixture.repeated_ids(docs)
+    return (kept.join(copies, "doc_id", "left_anti").select(*docs.columns)
+            .unionByName(rows_among(kept, copies, "doc_id").dropDuplicates(["doc_id", "text"])))
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,10 +40,12 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A document that the mixture takes in part counts as whole if that is the nearer number.
     """
     sized, pieces = source_mixture.mix_sources(docs)
-    taken = pieces.groupBy("doc_id").agg(F.sum(F.col("last") - F.col("first")).alias("taken"))
-    times = (sized.join(taken, "doc_id").where("size > 0")
-             .select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("times")).where("times > 0"))
-    return (docs.join(times, "doc_id").withColumn("time", F.explode(F.sequence(F.lit(1), "times")))
+    taken = pieces.groupBy("doc_id", "copy").agg(F.sum(F.col("last") - F.col("first")).alias("taken"))
+    times = (sized.join(taken, ["doc_id", "copy"]).where("size > 0")
+             .select("doc_id", "copy", F.round(F.col("taken") / F.col("size")).cast("int").alias("times"))
+             .where("times > 0"))
+    return (source_mixture.number_copies(docs).join(times, ["doc_id", "copy"])
+            .withColumn("time", F.explode(F.sequence(F.lit(1), "times")))
             .select(*docs.columns))
 
 

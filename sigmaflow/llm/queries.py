@@ -54,8 +54,9 @@ def document_groups(spark: SparkSession, root: str) -> DataFrame:
 def mixture(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document the mixture takes."""
     docs, pieces = source_mixture.mix_sources(table(spark, root, "documents"))
-    taken = pieces.groupBy("doc_id").agg(F.sum(F.col("last") - F.col("first")).alias("taken"))
-    return docs.join(taken, "doc_id", "left").withColumn("taken", F.coalesce("taken", F.lit(0)))
+    taken = pieces.groupBy("doc_id", "copy").agg(F.sum(F.col("last") - F.col("first")).alias("taken"))
+    return (docs.join(taken, ["doc_id", "copy"], "left").withColumn("taken", F.coalesce("taken", F.lit(0)))
+            .drop("copy"))
 
 
 def shards(spark: SparkSession, root: str) -> DataFrame:

@@ -14,12 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.window import Window
 
-from sigmaflow.llm.tables import stored
+from sigmaflow.llm.tables import rows_among, stored
 
 BLOCK = 1024
 WORD = "[^\\x20\\x09-\\x0D]+"
 #: Hash ranges by which running totals are split, so that no source is one task's work.
 RANGES = 1024
+#: Rows of one doc_id are numbered by this and their source; rows equal in both are interchangeable.
+COPY_ORDER = "xxhash64(text)"
 
 
 def _totals_before(rows: DataFrame, group: Sequence[str], order: Sequence[str], value: Column) -> DataFrame:
@@ -97,36 +99,53 @@ def schedule(targets: DataFrame, block: int = BLOCK) -> DataFrame:
     return ranked.where("turn < need").select("slot", "source_no", "turn").unionByName(missing)
 
 
+def repeated_ids(docs: DataFrame) -> DataFrame:
+    """Each ``doc_id`` of several rows."""
+    return stored(docs.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1").select("doc_id"), "repeated")
+
+
+def number_copies(docs: DataFrame) -> DataFrame:
+    """Add ``copy``, the number of a row of ``docs(doc_id, text, source)`` among those of its doc_id, from 0.
+
+    Only rows that repeat a doc_id are shuffled.
+    """
+    repeated = repeated_ids(docs)
+    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.expr(COPY_ORDER), "source")) - 1
+    return (docs.join(repeated, "doc_id", "left_anti").select(*docs.columns, F.lit(0).alias("copy"))
+            .unionByName(rows_among(docs, repeated, "doc_id").withColumn("copy", copy)))
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
                 block: int = BLOCK, seed: int = 0) -> tuple[DataFrame, DataFrame]:
     """Mix the documents of ``docs(doc_id, text, source)``.
 
-    Returns the sized documents (``doc_id``, ``size`` in words, ``source_size``, ``target``)
-    and the pieces in the mixture's order: ``slot``, ``doc_id``, and words ``first`` to
+    Returns the sized documents (``doc_id``, ``copy``, ``size`` in words, ``source_size``, ``target``)
+    and the pieces in the mixture's order: ``slot``, ``doc_id``, ``copy``, and words ``first`` to
     ``last`` (exclusive) of the document. A source's stream is cut at its target, so the
     words taken differ from it by less than one, and none is taken more than ``most``
     times, rounded up. Sources are ordered by code point, a null source last. Null and
     empty texts have no words and no pieces. Documents are shuffled by a hash of doc_id
-    and ``seed``; rows that repeat a doc_id share their pieces' doc_id. Other columns are
+    and ``seed``; ``copy`` tells rows that repeat a doc_id apart, as ``number_copies`` does. Other columns are
     ignored; an empty table gives empty results.
     """
-    sized = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source",
+    sized = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", F.expr(COPY_ORDER).alias("h"),
                         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
-    sized = stored(sized, "sized")
+    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("h", "source")) - 1
+    sized = stored(sized.withColumn("copy", copy).drop("h"), "sized")
     order = Window.orderBy(F.col("source").cast("binary").asc_nulls_last())
     sources = (sized.groupBy("source").agg(F.sum("size").alias("source_size"))
                .withColumn("source_no", F.row_number().over(order) - 1))
     targets = stored(source_targets(sources, weights, share, most), "targets")
     joined = sized.join(targets.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
-    sized = joined.select("doc_id", "source_no", "size", "source_size", "target")
+    sized = joined.select("doc_id", "copy", "source_no", "size", "source_size", "target")
 
     shuffled = F.xxhash64(F.lit(seed), "doc_id")
     streams = sized.where("size > 0").withColumn("h", shuffled).withColumn(
         "range", F.shiftright("h", 64 - RANGES.bit_length() + 1))
-    streams = _totals_before(streams, ["source_no"], ["h", "doc_id", "size"], F.col("size"))
+    streams = _totals_before(streams, ["source_no"], ["h", "doc_id", "copy"], F.col("size"))
     parts = (streams.withColumn("no", F.explode(F.sequence(
                 F.floor(F.col("before") / block), F.floor((F.col("before") + F.col("size") - 1) / block))))
-             .select("source_no", "no", "doc_id", "source_size", F.round("target").cast("long").alias("words"),
+             .select("source_no", "no", "doc_id", "copy", "source_size", F.round("target").cast("long").alias("words"),
                      F.greatest(F.lit(0), F.col("no") * block - F.col("before")).alias("first"),
                      F.least("size", (F.col("no") + 1) * block - F.col("before")).alias("last"), "before"))
     turns = schedule(targets, block).join(targets.select("source_no", "source_size"), "source_no")
@@ -137,5 +156,5 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     start = F.col("pass") * F.col("source_size") + F.col("before")
     pieces = (parts.join(turns, ["source_no", "no"])
               .withColumn("last", F.least("last", F.col("words") - start))
-              .where("first < last").select("slot", "doc_id", "first", "last"))
-    return sized.select("doc_id", "size", "source_size", "target"), pieces
+              .where("first < last").select("slot", "doc_id", "copy", "first", "last"))
+    return sized.select("doc_id", "copy", "size", "source_size", "target"), pieces

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sigmaflow.llm import (components, decontamination, language_id, licence_scan, line_dedup, near_duplicates,
                            sharding, source_mixture, token_files)
 
@@ -150,6 +151,15 @@ def test_mixture_meets_its_targets(make_docs):
     assert sum(t for t, _ in target.values()) == pytest.approx(1.5 * sum(s for _, s in target.values()))
 
 
+def test_repeated_rows_do_not_multiply(spark, make_docs):
+    rows = [(k, prose(k, 60), None, "a") for k in range(20)]
+    twice = make_docs([*rows, rows[3], rows[3], (4, prose(99, 60), None, "a")])
+    once = corpus_pipeline.distinct(spark, twice, "")
+    assert sorted((r.doc_id, r.text) for r in once.collect()) == sorted([(r[0], r[1]) for r in rows] + [(4, prose(99, 60))])
+    mixed = collections.Counter(r.text for r in corpus_pipeline.mixed(spark, twice, "").collect())
+    assert mixed[rows[3][1]] <= 3 * 2 and max(n for t, n in mixed.items() if t != rows[3][1]) <= 2
+
+
 def test_excess_of_small_sources_goes_to_the_others(spark):
     sizes = spark.createDataFrame([(0, "a", 10), (1, "b", 1000), (2, "c", 1000)], "source_no int, source string, source_size long")
     got = {r.source: r.target for r in source_mixture.source_targets(sizes).collect()}
