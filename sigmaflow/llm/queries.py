@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from sigmaflow.llm import (decontamination, language_id, licence_scan, line_dedup, near_duplicates, sharding,
-                           source_mixture, token_files, vector_duplicates)
+from sigmaflow.llm import (decontamination, language_id, licence_scan, line_dedup, near_duplicates, quality_rules,
+                           sharding, source_mixture, token_files, vector_duplicates)
 from sigmaflow.session import shared_dir
 
 
@@ -79,3 +79,10 @@ def vector_groups(spark: SparkSession, root: str) -> DataFrame:
 def licences(spark: SparkSession, root: str) -> DataFrame:
     """The licence phrases and notices of every document."""
     return licence_scan.scan_licences(table(spark, root, "documents"))
+
+
+def quality(spark: SparkSession, root: str) -> DataFrame:
+    """The quality counts and verdict of every document."""
+    judged = quality_rules.judge_documents(table(spark, root, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                         "kept", "n_common_words")
