@@ -5,7 +5,7 @@ which every three neighbours are hashed into one node, and the roots of all sour
 another tree with the root of the dataset. Whoever knows that root can check a single row
 with the few digests beside its way up.
 
-A tree is cut into superblocks of ``3 ** LEVELS`` neighbouring nodes. One pass reduces every
+A tree is cut into superblocks of ``3 ** levels`` neighbouring nodes. One pass reduces every
 superblock to its top node; these nodes form the next, much smaller table, and so on. On the
 way back each superblock meets the one outer row it needs, with the digests beside the way from its
 top to the root, in a cogrouped call that reduces the block again, joins both parts of
@@ -60,14 +60,14 @@ def _positions(rows: DataFrame, order: list[str]) -> DataFrame:
             .drop("task", "at", "shift"))
 
 
-def _reduce(digests: list[str], total: int) -> tuple[str, list[list[str]]]:
+def _reduce(digests: list[str], total: int, levels: int) -> tuple[str, list[list[str]]]:
     """The top node of one superblock, and for each of its nodes the steps up to there.
 
     A step is the node's place among its neighbours, then their digests. A superblock
     of a larger tree is reduced by all its levels, even if few nodes are left.
     """
-    rows, many = [digests], total > WIDTH ** LEVELS
-    while (len(rows) <= LEVELS) if many else (len(rows[-1]) > 1):
+    rows, many = [digests], total > WIDTH ** levels
+    while (len(rows) <= levels) if many else (len(rows[-1]) > 1):
         last = rows[-1]
         rows.append([_hash("".join(last[k:k + WIDTH])) for k in range(0, len(last), WIDTH)])
     steps: list[list[str]] = [[]]
@@ -85,60 +85,65 @@ def fold(digest: str, proof: list[str]) -> str:
     return digest
 
 
-def _top_node(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
-    total, size = int(block["total"].iloc[0]), WIDTH ** LEVELS
-    top, _ = _reduce(block.sort_values("pos")["digest"].tolist(), total)
-    return pd.DataFrame({"tree": [key[0]], "pos": [key[1]], "total": [-(-total // size)], "digest": [top]})
+def _top_node(levels: int):
+    def top_node(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+        total = int(block["total"].iloc[0])
+        top, _ = _reduce(block.sort_values("pos")["digest"].tolist(), total, levels)
+        return pd.DataFrame({"tree": [key[0]], "pos": [key[1]], "total": [-(-total // WIDTH ** levels)], "digest": [top]})
+    return top_node
 
 
-def _join_proofs(key: tuple, block: pd.DataFrame, outer: pd.DataFrame) -> pd.DataFrame:
-    block = block.sort_values("pos")
-    _, steps = _reduce(block["digest"].tolist(), int(block["total"].iloc[0]))
-    above = list(outer["proof"].iloc[0])
-    proofs = [own + above for own in steps]
-    return pd.DataFrame({
-        "tree": key[0], "pos": block["pos"], "id": block["id"], "digest": block["digest"],
-        "subroot": outer["subroot"].iloc[0], "root": outer["root"].iloc[0], "proof": proofs,
-        "folded": [fold(d, p) for d, p in zip(block["received"], proofs)]})
+def _join_proofs(levels: int):
+    def join_proofs(key: tuple, block: pd.DataFrame, outer: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values("pos")
+        _, steps = _reduce(block["digest"].tolist(), int(block["total"].iloc[0]), levels)
+        above = list(outer["proof"].iloc[0])
+        proofs = [own + above for own in steps]
+        return pd.DataFrame({
+            "tree": key[0], "pos": block["pos"], "id": block["id"], "digest": block["digest"],
+            "subroot": outer["subroot"].iloc[0], "root": outer["root"].iloc[0], "proof": proofs,
+            "folded": [fold(d, p) for d, p in zip(block["received"], proofs)]})
+    return join_proofs
 
 
-def _prove(nodes: DataFrame, above: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _prove(nodes: DataFrame, levels: int, above: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Prove ``nodes(tree, pos, total, digest, id, received)`` up to the root.
 
     ``above`` gives ``tree, subroot, root, proof`` for the finished roots of all trees.
     """
-    block = F.floor(F.col("pos") / WIDTH ** LEVELS).alias("block")
+    block = F.expr(f"pos div {WIDTH ** levels}").alias("block")
     blocks = nodes.select("tree", block, "pos", "total", "digest", "id", "received")
     tops = stored(blocks.select("tree", "block", "pos", "total", "digest").groupBy("tree", "block")
-                  .applyInPandas(_top_node, NODES), "tops")
+                  .applyInPandas(_top_node(levels), NODES), "tops")
     if tops.where("total > 1").isEmpty():
         outer = above(tops).select("tree", F.lit(0).cast("long").alias("block"), "subroot", "root", "proof")
     else:
         upper = tops.withColumn("id", F.lit(None).cast("long")).withColumn("received", F.col("digest"))
-        outer = _prove(upper, above).select("tree", F.col("pos").alias("block"), "subroot", "root", "proof")
+        outer = _prove(upper, levels, above).select("tree", F.col("pos").alias("block"), "subroot", "root", "proof")
     return blocks.groupBy("tree", "block").cogroup(stored(outer, "outer").groupBy("tree", "block")).applyInPandas(
-        _join_proofs, PATHS)
+        _join_proofs(levels), PATHS)
 
 
-def _dataset_proofs(subroots: DataFrame) -> DataFrame:
+def _dataset_proofs(subroots: DataFrame, levels: int) -> DataFrame:
     """``tree, subroot, root, proof`` for the root of every source, from the tree over all of them."""
     one = subroots.select(F.lit("").alias("tree"), F.col("tree").alias("source"), "digest",
                           F.lit(None).cast("long").alias("id"), F.col("digest").alias("received"))
     nodes = stored(_positions(one, ["source"]), "subroots")
-    paths = _prove(nodes, lambda top: top.select("tree", F.col("digest").alias("subroot"), F.col("digest").alias("root"),
-                                                 F.array().cast("array<string>").alias("proof")))
+    paths = _prove(nodes, levels, lambda top: top.select(
+        "tree", F.col("digest").alias("subroot"), F.col("digest").alias("root"),
+        F.array().cast("array<string>").alias("proof")))
     return (nodes.select("pos", "source").join(paths, "pos")
             .select(F.col("source").alias("tree"), F.col("digest").alias("subroot"), "root", "proof"))
 
 
-def prove_rows(docs: DataFrame, received: Column | None = None) -> DataFrame:
+def prove_rows(docs: DataFrame, received: Column | None = None, levels: int = LEVELS) -> DataFrame:
     """The manifest of ``docs(doc_id, source, lang, n_chars, text)``, with every row checked against it.
 
     ``received`` is the digest (see ``row_digest``) of each row as it arrived elsewhere; by default the row's own.
     Returns one row per row of ``docs``: ``doc_id``; ``leaf``, its digest; ``subroot``, its source's root; ``root``;
     ``proof``, one step per level from the leaf to the root: the place (0 to 2) of the
     row's node among its neighbours, then their digests; ``folded_root``, which follows from
-    ``received`` and the proof; and ``verified``, whether that is the root. Sources stand in order of their UTF-8
+    ``received`` and the proof; and ``verified``, whether that is the root. ``levels`` sets the size of the superblocks, not the result. Sources stand in order of their UTF-8
     bytes, rows without one first. Rows that repeat a doc_id follow each other by digest. An
     empty table gives no rows and has no root; other columns are ignored.
     """
@@ -147,6 +152,7 @@ def prove_rows(docs: DataFrame, received: Column | None = None) -> DataFrame:
     leaves = docs.select(F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("tree"),
                          F.col("doc_id").cast("long").alias("id"), leaf.alias("digest"),
                          (leaf if received is None else received).alias("received"))
-    proved = _prove(_positions(leaves, ["id", "digest", "received"]), _dataset_proofs)
+    proved = _prove(_positions(leaves, ["id", "digest", "received"]), levels,
+                    lambda subroots: _dataset_proofs(subroots, levels))
     return proved.select(F.col("id").alias("doc_id"), F.col("digest").alias("leaf"), "subroot", "root", "proof",
                          F.col("folded").alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified"))

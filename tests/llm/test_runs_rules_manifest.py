@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from sigmaflow.llm import manifest, periodic_runs, quality_rules
 
@@ -92,7 +93,7 @@ def page(seed, n=60):
 
 
 def test_common_lines_go_and_pages_of_nothing_else_are_rejected(make_docs):
-    menu = [f"Menu {chr(97 + k)}: home, news and contact of this very site" for k in range(9)]
+    menu = [page(5000 + k, 10) for k in range(9)]
     r = random.Random(1)
     pages = [(1000 + k, "\n".join([page(k), *(m.upper() for m in r.sample(menu, 3))]), None, "a") for k in range(300)]
     menus = [(100 + k, "\n".join(r.sample(menu, 7) + [f"page number {k} stands here"]), None, "a") for k in range(60)]
@@ -131,8 +132,7 @@ def reduced(level):
     return level[0]
 
 
-def test_manifest_of_uneven_sources(spark, monkeypatch):
-    monkeypatch.setattr(manifest, "LEVELS", 2)  # superblocks of 9 rows, so that trees span several
+def test_manifest_of_uneven_sources(spark):
     r, rows = random.Random(5), []
     for source, n in [(None, 1), ("", 2), ("é", 3), ("b", 9), ("a", 10), ("z", 28), ("hot", 250), ("c", 82)]:
         rows += [(0, source, r.choice([None, "en"]), r.choice([None, 7]), r.choice([None, "", "two\nlines", "é" * 50]))
@@ -141,9 +141,8 @@ def test_manifest_of_uneven_sources(spark, monkeypatch):
     rows = [(k, *row[1:]) for k, row in enumerate(rows)] + [(3, *rows[3][1:])]
     docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, n_chars long, text string").selectExpr(
         "*", "1 as pos", "2 as tree", "3 as id", "'x' as digest", "4 as total")
-    from pyspark.sql import functions as F
     received = manifest.row_digest("doc_id", "source", "lang", "n_chars", F.translate("text", "\n", ""))
-    got = manifest.prove_rows(docs, received).collect()
+    got = manifest.prove_rows(docs, received, levels=2).collect()  # several superblocks of 9 rows
     assert len(got) == len(rows)
     sources = sorted({row[1] for row in rows}, key=lambda s: (s is not None, (s or "").encode()))
     trees = {s: reduced([leaf(*row) for row in sorted((x for x in rows if x[1] == s), key=lambda x: x[0])])
@@ -157,7 +156,7 @@ def test_manifest_of_uneven_sources(spark, monkeypatch):
 
 
 def test_manifest_of_one_row_and_of_none(make_docs):
-    docs = make_docs([(1, "text")]).withColumn("n_chars", manifest.F.lit(4))
+    docs = make_docs([(1, "text")]).withColumn("n_chars", F.lit(4))
     only = manifest.prove_rows(docs).collect()
     assert [(r.leaf, r.proof, r.verified) for r in only] == [(leaf(1, None, None, 4, "text"), [], True)]
     assert only[0].root == only[0].subroot == only[0].leaf
