@@ -198,7 +198,7 @@ def document_probabilities(net: Network, texts: pa.Array) -> tuple[np.ndarray, n
     return means, voted[np.arange(len(means)), means.argmax(axis=1)]
 
 
-def _label(net: Network, names: list[str]):
+def _label(net: Network):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
@@ -206,27 +206,23 @@ def _label(net: Network, names: list[str]):
                 best = means.argmax(axis=1)
                 score = np.clip(means[np.arange(len(best)), best], 0, 1)
                 found = [pa.array(net.languages).take(pa.array(best)), pa.array(score), pa.array(share)]
-                yield pa.RecordBatch.from_arrays([part.column(0), *part.columns[2:], *found],
-                                                 [*names, "lang_pred", "score", "share"])
+                yield pa.RecordBatch.from_arrays([part.column(0), *found], ["doc_id", "lang_pred", "score", "share"])
     return run
 
 
-def identify_languages(docs: DataFrame, net: Network, carry: bool = False) -> DataFrame:
+def identify_languages(docs: DataFrame, net: Network) -> DataFrame:
     """Predict the language of every whole text of ``docs(doc_id, text)``.
 
     Returns ``doc_id``, ``lang_pred``, ``score`` (its mean probability over all byte
-    positions) and ``share`` (of positions labelled with it); with ``carry`` also the whole
-    row as ``document``. A text that is null or has no letters is ``und`` with score 0, and
-    so is every text if no language was learned. Other columns are ignored; repeated rows
-    each get a row.
+    positions) and ``share`` (of positions labelled with it). A text that is null or has no
+    letters is ``und`` with score 0, and so is every text if no language was learned. Other
+    columns are ignored; repeated rows each get a row; an empty table gives none.
     """
     with_python(docs.sparkSession)
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text"),
-                       *([F.struct(*docs.columns).alias("document")] if carry else []))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     readable = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)) if net.languages else F.lit(False)
-    kept = [c for c in rows.columns if c != "text"]
-    blank = rows.where(~readable).select(*kept, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"),
+    blank = rows.where(~readable).select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"),
                                          F.lit(0.0).alias("share"))
     if not net.languages:
         return blank
-    return rows.where(readable).mapInArrow(_label(net, kept), blank.schema).unionByName(blank)
+    return rows.where(readable).mapInArrow(_label(net), blank.schema).unionByName(blank)
