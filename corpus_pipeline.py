@@ -8,12 +8,21 @@ from sigmaflow.llm import decontamination, language_id, near_duplicates, queries
 from sigmaflow.llm.tables import rows_among, stored
 from sigmaflow.session import shared_dir
 
+LEAST_SCORE = 0.5
+
 
 def readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told."""
+    """Drop documents without a letter, or in which no language gets half of the probability.
+
+    All rows of a doc_id stay if one of them passes, and so do rows without a doc_id. If no
+    document has a language to learn from, nothing can be told and all stay.
+    """
     net = language_id.fit_language_model(docs)
-    found = language_id.identify_languages(docs, net, carry=True)
-    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select("document.*")
+    if not net.languages:
+        return docs
+    found = language_id.identify_languages(docs, net)
+    passed = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_SCORE)
+    return rows_among(docs, found.where(passed), "doc_id").unionByName(docs.where("doc_id is null"))
 
 
 def distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
