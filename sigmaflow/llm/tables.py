@@ -32,6 +32,14 @@ def rows_among(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
     return found.where(bit == 1).select(*[rows[c] for c in rows.columns])
 
 
+#: Rows that go to a Python worker at once. Spark's own number suits narrow rows: that many texts
+#: fill tens of megabytes, which every task holds several times.
+TEXTS_AT_ONCE = 1000
+
+
 def with_python(spark: SparkSession) -> None:
-    """Make this package importable by Python workers."""
+    """Make this package importable by Python workers, and send them texts in small batches."""
     ship_package(spark)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if int(spark.conf.get(setting)) > TEXTS_AT_ONCE:
+        spark.conf.set(setting, TEXTS_AT_ONCE)
