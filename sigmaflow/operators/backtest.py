@@ -46,14 +46,18 @@ def _sized(forecasts: DataFrame, runs: DataFrame, run_ids: list[int] | None) ->
 
 def daily_rows(forecasts: DataFrame, runs: DataFrame, prices: DataFrame,
                run_ids: list[int] | None = None) -> DataFrame:
-    """Per run and day: traded weight and the log returns of both legs."""
+    """Per run and day: traded weight and the log returns of both legs.
+
+    A day counts when it carries a weight and has a price row; without a return there, both
+    legs are NULL.
+    """
     f = _sized(forecasts, runs, run_ids)
     f = f.withColumn("weight_raw", sizing.raw_weight(F.col("forecasted_vol"),
                                                      F.col("target_vol"), F.col("weight_clip")))
-    priced = f.join(prices.select("ticker", "date", F.col("log_return").alias("_r")),
+    priced = f.join(prices.select("ticker", "date", F.col("log_return").alias("_r"), F.lit(True).alias("_priced")),
                     ["ticker", "date"], "left")
     lagged = sizing.lag_weights(priced)
-    return (lagged.where(F.col("weight").isNotNull() & F.col("_r").isNotNull())
+    return (lagged.where(F.col("weight").isNotNull() & F.col("_priced"))
             .select("run_id", "ticker", "date", "weight",
                     F.col("_r").alias("bh_log_return"),
                     strategy_log_return(F.col("weight"), F.col("_r")).alias("strat_log_return")))
@@ -82,7 +86,7 @@ def with_drawdowns(equity: DataFrame, keys=tuple(RUN_KEYS)) -> DataFrame:
 def scores(drawdowns: DataFrame, keys=tuple(RUN_KEYS)) -> DataFrame:
     """Counts, moments, deepest drawdowns and ratios per key, unrounded."""
     aggs = [F.count(F.lit(1)).alias("n_days"),
-            count_if(F.col("strat_log_return").isNull()).alias("n_ruin_days")]
+            count_if(F.col("strat_log_return").isNull() & F.col("bh_log_return").isNotNull()).alias("n_ruin_days")]
     for leg in LEGS:
         r = F.col(f"{leg}_log_return")
         aggs += [F.avg(r).alias(f"{leg}_mean"), F.stddev_samp(r).alias(f"{leg}_std"),
@@ -110,7 +114,7 @@ def return_stats(daily: DataFrame) -> DataFrame:
     for leg in LEGS:
         r = F.col(f"{leg}_log_return")
         aggs += [F.avg(r).alias(f"{leg}_mean"), F.stddev_samp(r).alias(f"{leg}_std")]
-    aggs.append(count_if(F.col("strat_log_return").isNull()).alias("n_ruin_days"))
+    aggs.append(count_if(F.col("strat_log_return").isNull() & F.col("bh_log_return").isNotNull()).alias("n_ruin_days"))
     return daily.groupBy(*RUN_KEYS).agg(*aggs)
 
 

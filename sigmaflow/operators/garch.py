@@ -196,7 +196,7 @@ def _fit_block_fn(window: int, refit_every: int, block: int, fixed=None):
     return fit_block
 
 
-def _fit_partitions(spark: SparkSession, partitions: int | None) -> int:
+def fit_partitions(spark: SparkSession, partitions: int | None = None) -> int:
     ship_package(spark)
     # The data is small and the work heavy: size the exchange by cores, not bytes,
     # or adaptive coalescing would pack all fits into a handful of tasks. Several
@@ -226,7 +226,7 @@ def fit_walk_forward(prices: DataFrame, window: int = WINDOW, refit_every: int =
     rows = (numbered_returns(prices).where(n > window)
             .withColumn("block", F.explode(F.sequence(first_block.cast("int"),
                                                       last_block.cast("int")))))
-    k = _fit_partitions(prices.sparkSession, partitions)
+    k = fit_partitions(prices.sparkSession, partitions)
     return (rows.select("ticker", "block", "i", "n", "date", "log_return")
             .repartition(k, "ticker", "block")
             .groupBy("ticker", "block")
@@ -360,7 +360,7 @@ def evaluate_windows(numbered: DataFrame, targets: DataFrame, max_window: int,
     valid = valid.join(needed, ["ticker", "block"]).withColumn(
         "slice", F.pmod(F.xxhash64("run_id", "date"), F.col("slices")).cast("int"))
     group = ["ticker", "block", "slice"]
-    k = _fit_partitions(numbered.sparkSession, partitions)
+    k = fit_partitions(numbered.sparkSession, partitions)
     left = series.repartition(k, *group).groupBy(*group)
     right = (valid.select(*group, "run_id", "date", "as_of", "window_size", "omega_pct", "alpha", "beta")
              .repartition(k, *group).groupBy(*group))

@@ -22,6 +22,12 @@ def latest_run_id(runs: DataFrame) -> int | None:
     return int(value) if value is not None else None
 
 
+def next_run_id(runs: DataFrame, forecasts: DataFrame) -> int:
+    """One above every run id in use, those of forecasts without a registry row included."""
+    used = runs.select("run_id").unionByName(forecasts.select("run_id"))
+    return (latest_run_id(used) or 0) + 1
+
+
 def latest_run_summary(runs: DataFrame) -> DataFrame:
     """The newest run's row as stored; no row without runs."""
     top = runs.agg(F.max("run_id").alias("run_id"))

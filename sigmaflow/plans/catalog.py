@@ -347,8 +347,8 @@ def price_export_load(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_export_load(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    next_id = (registry.latest_run_id(t.runs) or 0) + 1
-    forecasts_out, _ = export_files.forecast_export_load(t.export_lines, t.runs, next_id)
+    next_id = registry.next_run_id(t.runs, t.forecasts)
+    forecasts_out, _ = export_files.forecast_export_load(t.export_lines, next_id)
     return forecasts_out
 
 

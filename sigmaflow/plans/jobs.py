@@ -286,38 +286,3 @@ def csv_export(spark: SparkSession, prices: DataFrame, out_dir: str,
 def csv_export_query(spark: SparkSession, root: str) -> DataFrame:
     q = px.prices(Tables(spark, root).bars)
     return csv_export(spark, q, shared_dir(spark, "csv_export"))
-
-
-# -- loading exported forecast files -------------------------------------------
-
-@dataclass
-class ForecastLoadResult:
-    forecasts: DataFrame
-    runs: DataFrame
-    quarantined: DataFrame
-
-
-def forecast_load_job(spark: SparkSession, lines: DataFrame, runs: DataFrame, out_dir: str,
-                      window_size: int = garch.WINDOW, refit_every: int = 1,
-                      created_at: str | None = None) -> ForecastLoadResult:
-    """Register one run per non-empty exported forecast file and store its forecasts.
-
-    The forecasts are written (partitioned by run) before the new registry, so a
-    failure in between leaves no run without its forecasts. Malformed lines are
-    written apart with their reasons.
-    """
-    from sigmaflow.sources import export_files
-
-    next_id = (registry.latest_run_id(runs) or 0) + 1
-    fc, new_runs = export_files.forecast_export_load(lines, runs, next_id, window_size,
-                                                     refit_every, created_at)
-    out_dir = new_version(out_dir)
-    fc.write.partitionBy("run_id").parquet(f"{out_dir}/vol_forecasts")
-    stored_runs = runs.select(*new_runs.columns).unionByName(new_runs)
-    stored_runs.write.parquet(f"{out_dir}/backtest_runs")
-    quarantine = export_files.export_line_quarantine(
-        lines.where(F.col("path").endswith("garch_forecasts.csv")))
-    quarantine.write.parquet(f"{out_dir}/quarantine")
-    return ForecastLoadResult(spark.read.parquet(f"{out_dir}/vol_forecasts"),
-                              spark.read.parquet(f"{out_dir}/backtest_runs"),
-                              spark.read.parquet(f"{out_dir}/quarantine"))

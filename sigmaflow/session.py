@@ -126,6 +126,12 @@ def committed(spark: SparkSession, path: str, prefix: str) -> list[str]:
     return sorted(out)
 
 
+def mark_committed(spark: SparkSession, path: str) -> None:
+    """Put the ``_SUCCESS`` marker, which ``committed`` looks for, into a finished folder."""
+    marker, fs = _fs_path(spark, f"{path}/_SUCCESS")
+    fs.create(marker, False).close()
+
+
 def latest_version(spark: SparkSession, path: str) -> str | None:
     """The newest committed version folder written by ``new_version`` (None if none)."""
     versions = committed(spark, path, "v=")

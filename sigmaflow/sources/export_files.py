@@ -91,16 +91,26 @@ def _shape_ok() -> Column:
     return F.size("fields") == F.size("names")
 
 
+def line_fault() -> Column:
+    """Why a line of ``data_lines`` can't be loaded, the first reason that applies; null if it can."""
+    pairs = F.arrays_zip(F.col("names").alias("n"), F.col("fields").alias("v"))
+    bad_number = F.exists(pairs, lambda p: (~p["n"].isin("date", "refit_day")) & (p["v"] != "")
+                          & p["v"].try_cast("double").isNull())
+    bad_flag = F.exists(pairs, lambda p: (p["n"] == "refit_day") & (p["v"] != "")
+                        & ~F.lower(F.trim(p["v"])).isin("true", "false"))
+    return (F.when(~_shape_ok(), F.lit("field_count"))
+            .when(~F.coalesce(_date_ok(_field("date")), F.lit(False)), F.lit("bad_date"))
+            .when(bad_number | bad_flag, F.lit("bad_value")))
+
+
 def _typed(lines: DataFrame, kind: str) -> DataFrame:
     """Loadable lines of one file kind with fields picked by name."""
     suffix = "prices.csv" if kind == "prices" else "garch_forecasts.csv"
-    d = data_lines(lines.where(F.col("path").endswith(suffix)))
+    d = data_lines(lines.where(F.col("path").endswith(suffix))).where(line_fault().isNull())
     wanted = ["date", *NUMERIC_PRICE_FIELDS, "volume"]
     if kind == "forecasts":
         wanted += FORECAST_FIELDS + ["refit_day"]
-    d = d.select("file_id", "path", "line_no", "fields", "names",
-                 *[_field(n).alias(f"_f_{n}") for n in wanted])
-    return d.where(_shape_ok() & F.coalesce(_date_ok(F.col("_f_date")), F.lit(False)))
+    return d.select("file_id", "path", "line_no", *[_field(n).alias(f"_f_{n}") for n in wanted])
 
 
 def price_rows(lines: DataFrame) -> DataFrame:
@@ -110,14 +120,15 @@ def price_rows(lines: DataFrame) -> DataFrame:
                     ticker_from_path(F.col("path")).alias("ticker"),
                     F.to_date("_f_date", "yyyy-MM-dd").alias("date"),
                     *[_number(c).alias(c) for c in ["open", "high", "low", "close"]],
-                    _number("volume", "bigint").alias("volume"),
+                    F.coalesce(_number("volume", "bigint"), _number("volume").try_cast("bigint")).alias("volume"),
                     _number("log_return").alias("log_return"),
                     path_date(F.col("path")).alias("path_date"))
 
 
 def price_export_load(lines: DataFrame) -> DataFrame:
-    """One row per (ticker, date): the file with the latest path date wins, ties to
-    the higher file id. Values are the file's, unrounded."""
+    """One row per (ticker, date): the file with the latest path date wins, ties to the
+    higher file id, then to the later line. Values are the file's, unrounded; lines that
+    ``export_line_quarantine`` lists load nothing."""
     rows = price_rows(lines)
     rank = F.struct(F.coalesce(F.col("path_date"), F.lit("0001-01-01").cast("date")), "file_id", "line_no")
     payload = F.struct("open", "high", "low", "close", "volume", "log_return")
@@ -130,20 +141,20 @@ def _refit_flag(raw: Column) -> Column:
     return F.when(low == "true", F.lit(True)).when(low == "false", F.lit(False))
 
 
-def forecast_export_load(lines: DataFrame, runs: DataFrame, next_run_id: int,
+def forecast_export_load(lines: DataFrame, next_run_id: int,
                          window_size: int = 756, refit_every: int = 1,
                          created_at: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Forecast files as ``(forecasts, new_runs)``: one new run per non-empty file.
 
     New ids start at ``next_run_id`` and follow path order; a file with no loadable
-    line registers nothing. The new run spans the file's first and last dates.
-    Price columns are not kept.
+    line registers nothing. The new run spans the file's first and last dates. Of lines
+    of one file with the same date the last counts. Price columns are not kept.
     """
     d = _typed(lines, "forecasts")
-    rows = d.select("file_id", "path", ticker_from_path(F.col("path")).alias("ticker"),
-                    F.to_date("_f_date", "yyyy-MM-dd").alias("date"),
-                    *[_number(c).alias(c) for c in FORECAST_FIELDS],
-                    _refit_flag(F.col("_f_refit_day")).alias("refit_day"))
+    values = [*[_number(c).alias(c) for c in FORECAST_FIELDS], _refit_flag(F.col("_f_refit_day")).alias("refit_day")]
+    rows = (d.groupBy("file_id", "path", F.to_date("_f_date", "yyyy-MM-dd").alias("date"))
+            .agg(F.max_by(F.struct(*values), "line_no").alias("_v"))
+            .select("file_id", "path", ticker_from_path(F.col("path")).alias("ticker"), "date", "_v.*"))
     files = rows.groupBy("file_id", "path", "ticker").agg(
         F.min("date").alias("start_date"), F.max("date").alias("end_date"))
     # Path order, numbered per ticker folder: a path's folder prefix (or the path
@@ -192,20 +203,8 @@ def export_line_quarantine(lines: DataFrame) -> DataFrame:
     """Data lines that cannot be loaded, each with the first reason that applies:
     ``field_count``, ``bad_date``, then ``bad_value`` (a non-empty field that is not a
     number, or a ``refit_day`` that is not True or False in any case)."""
-    d = data_lines(lines)
-    date_raw = _field("date")
-    pairs = F.arrays_zip(F.col("names").alias("n"), F.col("fields").alias("v"))
-    bad_number = F.exists(pairs, lambda p: (~p["n"].isin("date", "refit_day")) & (p["v"] != "")
-                          & p["v"].try_cast("double").isNull())
-    bad_flag = F.exists(pairs, lambda p: (p["n"] == "refit_day") & (p["v"] != "")
-                        & ~F.lower(F.trim(p["v"])).isin("true", "false"))
-    reason = (F.when(~_shape_ok(), F.lit("field_count"))
-              .when(~F.coalesce(_date_ok(date_raw), F.lit(False)), F.lit("bad_date"))
-              .when(bad_number | bad_flag, F.lit("bad_value")))
-    return (d.select("file_id", "line_no", reason.alias("reason"))
-            .where(F.col("reason").isNotNull())
-            .join(lines.select("file_id", "path").dropDuplicates(["file_id"]), "file_id", "inner")
-            .select("file_id", "path", "line_no", "reason"))
+    return (data_lines(lines).select("file_id", "path", "line_no", line_fault().alias("reason"))
+            .where(F.col("reason").isNotNull()))
 
 
 # The export loaders as DuckDB SQL over the raw ``export_lines`` view, for tests.
@@ -228,13 +227,26 @@ v AS (
          nullif(f[list_position(names, 'date')], '') AS raw_date
   FROM d
 ),
-ok AS (
-  SELECT *, regexp_extract(path, 'landing/([^/]+)/', 1) AS ticker,
-         strptime(raw_date, '%Y-%m-%d')::DATE AS date
+r AS (
+  SELECT *, CASE WHEN NOT shape_ok THEN 'field_count'
+              WHEN NOT coalesce(regexp_full_match(raw_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                                AND try_strptime(raw_date, '%Y-%m-%d') IS NOT NULL, false)
+                THEN 'bad_date'
+              WHEN len(list_filter(list_zip(names, f),
+                     lambda p: p[1] NOT IN ('date', 'refit_day') AND p[2] <> ''
+                          AND try_cast(p[2] AS DOUBLE) IS NULL)) > 0
+                OR len(list_filter(list_zip(names, f),
+                     lambda p: p[1] = 'refit_day' AND p[2] <> ''
+                          AND lower(trim(p[2])) NOT IN ('true', 'false'))) > 0
+                THEN 'bad_value' END AS reason
   FROM v
-  WHERE shape_ok AND regexp_full_match(raw_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-        AND try_strptime(raw_date, '%Y-%m-%d') IS NOT NULL
-)
+),
+dated AS (
+  SELECT *, regexp_extract(path, 'landing/([^/]+)/', 1) AS ticker,
+         try_strptime(raw_date, '%Y-%m-%d')::DATE AS date
+  FROM r
+),
+ok AS (SELECT * FROM dated WHERE reason IS NULL)
 """
 
 
@@ -250,32 +262,17 @@ FROM ok WHERE path LIKE '%prices.csv'
 QUALIFY row_number() OVER (
   PARTITION BY ticker, date
   ORDER BY coalesce(try_strptime(regexp_extract(path, 'landing/[^/]+/([0-9]{{8}})/', 1), '%Y%m%d'),
-                    DATE '0001-01-01') DESC, file_id DESC) = 1
+                    DATE '0001-01-01') DESC, file_id DESC, line_no DESC) = 1
 """
 
 RETURNS_CSV_SCAN_SQL = f"""
 WITH {_LINES_SQL}
 SELECT file_id, ticker, date, {_num('log_return')}
-FROM ok WHERE list_contains(names, 'log_return')
+FROM dated WHERE list_contains(names, 'log_return') AND coalesce(reason, 'bad_value') = 'bad_value'
 """
 
 EXPORT_LINE_QUARANTINE_SQL = f"""
-WITH {_LINES_SQL},
-r AS (
-  SELECT file_id, path, line_no,
-         CASE WHEN NOT shape_ok THEN 'field_count'
-              WHEN NOT coalesce(regexp_full_match(raw_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
-                                AND try_strptime(raw_date, '%Y-%m-%d') IS NOT NULL, false)
-                THEN 'bad_date'
-              WHEN len(list_filter(list_zip(names, f),
-                     lambda p: p[1] NOT IN ('date', 'refit_day') AND p[2] <> ''
-                          AND try_cast(p[2] AS DOUBLE) IS NULL)) > 0
-                OR len(list_filter(list_zip(names, f),
-                     lambda p: p[1] = 'refit_day' AND p[2] <> ''
-                          AND lower(trim(p[2])) NOT IN ('true', 'false'))) > 0
-                THEN 'bad_value' END AS reason
-  FROM v
-)
+WITH {_LINES_SQL}
 SELECT file_id, path, line_no, reason FROM r WHERE reason IS NOT NULL
 """
 
@@ -287,9 +284,10 @@ rows AS (
          CASE lower(trim(f[list_position(names, 'refit_day')]))
               WHEN 'true' THEN true WHEN 'false' THEN false END AS refit_day
   FROM ok WHERE path LIKE '%garch_forecasts.csv'
+  QUALIFY row_number() OVER (PARTITION BY file_id, date ORDER BY line_no DESC) = 1
 ),
 files AS (
-  SELECT file_id, (SELECT coalesce(max(run_id), 0) FROM backtest_runs)
+  SELECT file_id, (SELECT coalesce(max(run_id), 0) FROM (SELECT run_id FROM backtest_runs UNION ALL SELECT run_id FROM vol_forecasts))
                   + row_number() OVER (ORDER BY path, file_id) AS run_id
   FROM (SELECT DISTINCT file_id, path FROM rows)
 )

@@ -54,6 +54,16 @@ class Tables:
     def bars(self) -> DataFrame:
         return read_bars(self.spark, self.path("bars"))
 
+    @property
+    def prices(self) -> DataFrame:
+        """The stored prices table; where none is stored yet, the landed bars merged into one."""
+        from sigmaflow.operators.prices import prices
+        from sigmaflow.session import path_exists
+
+        if path_exists(self.spark, self.path("prices")):
+            return self.spark.read.schema(schemas.PRICES).parquet(self.path("prices"))
+        return prices(self.bars)
+
     @property
     def runs(self) -> DataFrame:
         return read_runs(self.spark, self.path("backtest_runs"))

@@ -16,6 +16,8 @@ FORECASTS = [
     "date,open,high,low,close,volume,log_return,forecasted_vol,omega,alpha,beta,refit_day,persistence",
     "2024-01-02,1,1,1,1,5,0.0,0.2,1e-6,0.1,0.85,TRUE,0.95",
     "2024-01-03,1,1,1,1,5,0.0,0.21,1e-6,0.1,0.85,maybe,0.95",
+    "2024-01-04,1,1,1,1,5,0.0,0.22,1e-6,0.1,0.85,false,0.95",
+    "2024-01-04,1,1,1,1,5,0.0,0.23,1e-6,0.1,0.85,,0.95",
 ]
 NO_RETURN = ["date,close", "2024-01-02,5"]
 
@@ -32,11 +34,10 @@ def lines(spark):
 
 def test_prices_bind_by_header_name_and_latest_file_wins(spark):
     out = {(r.ticker, str(r.date)): r for r in export_files.price_export_load(lines(spark)).collect()}
-    assert set(out) == {("AAA", "2024-01-02"), ("AAA", "2024-01-03"), ("AAA", "2024-01-05")}
+    assert set(out) == {("AAA", "2024-01-02"), ("AAA", "2024-01-03")}  # quarantined lines load nothing
     first = out[("AAA", "2024-01-02")]
     assert (first.open, first.close, first.high, first.low, first.volume) == (100.5, 101.5, 102.0, 100.0, 1000)
     assert out[("AAA", "2024-01-03")].volume is None
-    assert out[("AAA", "2024-01-05")].close is None
 
 
 def test_quarantine_reports_the_first_reason(spark):
@@ -45,10 +46,12 @@ def test_quarantine_reports_the_first_reason(spark):
 
 
 def test_forecast_files_register_one_run_each(spark):
-    fc, new_runs = export_files.forecast_export_load(lines(spark), None, next_run_id=10,
+    fc, new_runs = export_files.forecast_export_load(lines(spark), next_run_id=10,
                                                      created_at="2027-01-01 00:00:00")
     rows = fc.orderBy("date").collect()
-    assert [(r.run_id, r.ticker, r.refit_day) for r in rows] == [(10, "BBB", True), (10, "BBB", None)]
+    # Of two lines with one date the last counts.
+    assert [(r.run_id, r.ticker, r.forecasted_vol, r.refit_day) for r in rows] == [
+        (10, "BBB", 0.2, True), (10, "BBB", 0.23, None)]
     run = new_runs.collect()
     assert len(run) == 1 and str(run[0].start_date) == "2024-01-02"
 
@@ -85,5 +88,5 @@ def test_an_empty_forecast_file_registers_nothing(spark):
     rows = [(5, "landing/EEE/20240110/garch_forecasts.csv", 0, FORECASTS[0]),
             (5, "landing/EEE/20240110/garch_forecasts.csv", 1, "")]
     fc, new_runs = export_files.forecast_export_load(
-        spark.createDataFrame(rows, schemas.EXPORT_LINES), None, next_run_id=3)
+        spark.createDataFrame(rows, schemas.EXPORT_LINES), next_run_id=3)
     assert fc.count() == 0 and new_runs.count() == 0

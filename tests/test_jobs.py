@@ -105,16 +105,6 @@ def test_backtest_job_changes_only_its_run(spark, scratch):
     assert all(v is not None for (run, _), v in weights.items() if run == 2)
 
 
-def test_forecast_load_job_registers_runs_after_storing_forecasts(spark, scratch):
-    from test_export_files import lines
-    created = dt.datetime(2024, 6, 1)
-    runs = spark.createDataFrame([(7, "AAA", 756, 1, None, None, None, None, created)], schemas.RUNS)
-    out = jobs.forecast_load_job(spark, lines(spark), runs, scratch, created_at="2027-01-01 00:00:00")
-    assert sorted(r.run_id for r in out.runs.collect()) == [7, 8]
-    assert {r.run_id for r in out.forecasts.collect()} == {8}
-    assert [(r.line_no, r.reason) for r in out.quarantined.collect()] == [(2, "bad_value")]
-
-
 def test_create_tables_makes_missing_tables_only(spark, scratch):
     from sigmaflow.sources.tables import create_tables, read_runs
     assert set(create_tables(spark, scratch)) == {"bars", "prices", "backtest_runs", "vol_forecasts"}
