@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window, functions as F, types as T
 
 from sigmaflow.functions import garch_kernel
 from sigmaflow.functions.columns import by_date, SQRT_TRADING_DAYS
@@ -220,17 +220,22 @@ def fit_walk_forward(prices: DataFrame, window: int = WINDOW, refit_every: int =
         raise ValueError(f"block must be a multiple of {anchor_unit(refit_every)}")
     if B % refit_every:
         raise ValueError("block must be a multiple of refit_every")
+    return (in_blocks(prices, window, B, partitions)
+            .applyInPandas(_fit_block_fn(window, refit_every, B, fixed), FIT_SCHEMA))
+
+
+def in_blocks(prices: DataFrame, window: int, block: int, partitions: int | None = None) -> GroupedData:
+    """Numbered returns, grouped by ``(ticker, block)`` with all returns that the block's windows reach."""
     i, n = F.col("i"), F.col("n")
-    first_block = F.greatest(F.lit(0), F.floor((i - F.lit(window)) / F.lit(B)))
-    last_block = F.least(F.floor(i / F.lit(B)), F.floor((n - F.lit(window + 1)) / F.lit(B)))
+    first_block = F.greatest(F.lit(0), F.floor((i - F.lit(window)) / F.lit(block)))
+    last_block = F.least(F.floor(i / F.lit(block)), F.floor((n - F.lit(window + 1)) / F.lit(block)))
     rows = (numbered_returns(prices).where(n > window)
             .withColumn("block", F.explode(F.sequence(first_block.cast("int"),
                                                       last_block.cast("int")))))
     k = fit_partitions(prices.sparkSession, partitions)
     return (rows.select("ticker", "block", "i", "n", "date", "log_return")
             .repartition(k, "ticker", "block")
-            .groupBy("ticker", "block")
-            .applyInPandas(_fit_block_fn(window, refit_every, B, fixed), FIT_SCHEMA))
+            .groupBy("ticker", "block"))
 
 
 WALK_FORWARD_COLUMNS = ["ticker", "date", "forecasted_vol", "omega", "alpha", "beta",

@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sigmaflow.operators import (backtest, forecasts as fc, garch, prices as px, registry,
-                                 returns, sizing, volatility)
+from sigmaflow.operators import (asymmetric, backtest, bootstrap, forecasts as fc, garch, point_in_time, portfolio,
+                                 prices as px, registry, returns, sizing, volatility)
 from sigmaflow.plans.jobs import run_prices
 from sigmaflow.sources import export_files
 from sigmaflow.sources.tables import Tables
@@ -130,6 +130,10 @@ def refit_interval_comparison(spark: SparkSession, root: str) -> DataFrame:
     return garch.refit_interval_comparison(_q(spark, root))
 
 
+def asymmetric_garch_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return asymmetric.asymmetric_garch_comparison(_q(spark, root))
+
+
 def window_log_likelihood(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return fc.window_log_likelihood(t.forecasts, t.runs, px.prices(t.bars))
@@ -263,9 +267,22 @@ def forecast_loss_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def portfolio_backtest(spark: SparkSession, root: str) -> DataFrame:
-    from sigmaflow.operators.calendar import portfolio_backtest as portfolio
+    from sigmaflow.operators.calendar import portfolio_backtest as equal_weight
     daily = backtest.naive_daily_rows(volatility.naive_vol_forecast(_q(spark, root)))
-    return portfolio(daily)
+    return equal_weight(daily)
+
+
+def portfolio_risk_contribution(spark: SparkSession, root: str) -> DataFrame:
+    return portfolio.risk_contribution(backtest.naive_daily_rows(volatility.naive_vol_forecast(_q(spark, root))))
+
+
+def point_in_time_backtest(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return point_in_time.point_in_time_backtest(t.bars, t.forecasts, t.runs)
+
+
+def sharpe_gain_bootstrap(spark: SparkSession, root: str) -> DataFrame:
+    return bootstrap.sharpe_gain_bootstrap(_daily(spark, root))
 
 
 def rolling_sharpe(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sigmaflow import schemas
 from sigmaflow.functions.columns import clean_ticker
-from sigmaflow.operators import backtest, garch, prices as px, registry, returns, sizing, volatility
+from sigmaflow.operators import (backtest, garch, prices as px, registry, returns, settings_search, sizing,
+                                 volatility)
 from sigmaflow.session import committed, new_version, shared_dir
 from sigmaflow.sources import csv_sink
 from sigmaflow.sources.tables import Tables
@@ -178,6 +179,37 @@ def forecast_job_query(spark: SparkSession, root: str) -> DataFrame:
     return forecast_job(spark, q, out).forecasts
 
 
+# -- choosing settings out of sample --------------------------------------------
+
+def settings_walk_forward_job(spark: SparkSession, prices: DataFrame, out_dir: str,
+                              windows: tuple[int, ...] = settings_search.WINDOWS,
+                              refit_every: int = settings_search.REFIT_EVERY) -> DataFrame:
+    """Trade every ticker each year with the settings that did best before, and report how they did.
+
+    The forecasts of every training window are stored below ``out_dir`` before the settings are
+    compared, so that a lost executor costs no fits.
+    """
+    parts = []
+    for window in windows:
+        target = new_version(f"{out_dir}/forecasts-{window}")
+        (garch.fit_walk_forward(prices, window, refit_every).select("ticker", "date", "forecasted_vol")
+         .write.parquet(target))
+        parts.append(spark.read.parquet(target).withColumn("window_size", F.lit(int(window))))
+    forecasts = parts[0]
+    for part in parts[1:]:
+        forecasts = forecasts.unionByName(part)
+    choices = settings_search.yearly_choices(settings_search.setting_days(forecasts, prices, len(windows)))
+    target = new_version(f"{out_dir}/choices")
+    choices.write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def settings_walk_forward_query(spark: SparkSession, root: str) -> DataFrame:
+    out = shared_dir(spark, "settings")
+    px.write_prices(px.prices(Tables(spark, root).bars), f"{out}/prices")
+    return settings_walk_forward_job(spark, spark.read.schema(schemas.PRICES).parquet(f"{out}/prices"), out)
+
+
 # -- refreshing the stored prices ----------------------------------------------
 
 def price_refresh_job(spark: SparkSession, stored: DataFrame | None, bars: DataFrame, out_dir: str) -> DataFrame:
