@@ -194,8 +194,12 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 80) -> DataF
     weight = members.groupBy("rep").agg(F.sum("size").alias("weight"))
     members = stored(members.join(weight, "rep").select("key", "rep", "n", "weight"), "members")
 
-    sets = stored(rows_among(texts, members.select("rep").distinct(), "id").dropDuplicates(["id"])
-                  .mapInArrow(_set_rows(width), "id long, shingles binary"), "sets")
+    # Only texts of repeated ids are shuffled, to take one of each; the others are filtered in place.
+    repeated = stored(marks.groupBy("id").agg(F.count("*").alias("rows")).where("rows > 1").select("id"), "repeated")
+    chosen = rows_among(texts, members.select("rep").distinct(), "id")
+    chosen = (chosen.join(repeated, "id", "left_anti").select("id", "text")
+              .unionByName(chosen.join(repeated, "id").select("id", "text").dropDuplicates(["id"])))
+    sets = stored(chosen.mapInArrow(_set_rows(width), "id long, shingles binary"), "sets")
 
     hubs = members.groupBy("key").agg(F.max(F.struct("weight", (-F.col("rep")).alias("less"), "n")).alias("hub"))
     members = stored(members.join(hubs, "key").select("key", "rep", "n", "weight", (-F.col("hub.less")).alias("hub"),
