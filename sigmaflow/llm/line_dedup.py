@@ -11,7 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from sigmaflow.llm.tables import split_rows, stored
+
 LINES = 3
+#: A window is common if it makes up more than one in this many of all; so there are fewer common ones than this.
+COMMON = 1000
 #: Lines of more words are cut into pieces: at the ends of sentences, and after 16 words without one.
 LONG_LINE = 50
 PIECE = r"\s*(?:\S*[^\s.!?]\s+){0,15}\S+\s*"
@@ -38,6 +42,28 @@ def _windows(rows: DataFrame, keys: list[str]) -> DataFrame:
                           F.xxhash64(*text).alias("h1"), F.xxhash64(F.lit(1), *reversed(text)).alias("h2"))
 
 
+def _later_lines(windows: DataFrame) -> DataFrame:
+    """The lines that later occurrences cover: ``doc_id``, ``row`` and the array ``removed``.
+
+    Each occurrence is joined to the first one of its window. Those of common windows would meet
+    in a few tasks, so they are joined in place: their number is bounded, whatever the input.
+    """
+    place, key = F.struct("doc_id", "row", "first", "last"), ["h1", "h2"]
+    repeated = stored(windows.groupBy(*key).agg(F.min(place).alias("keep"), F.count("*").alias("times"))
+                      .where("times > 1"), "repeated")
+    is_common = F.col("times") > windows.count() / COMMON
+    common = F.broadcast(repeated.where(is_common).select(*key, "keep"))
+    others = windows.join(common.select(*key), key, "left_anti")
+    found = windows.join(common, key).unionByName(others.join(repeated.where(~is_common).select(*key, "keep"), key))
+    # A later occurrence may overlap the first one of the same window, which stays.
+    same = (F.col("doc_id") == F.col("keep.doc_id")) & (F.col("row") == F.col("keep.row"))
+    start = F.when(same, F.greatest("first", F.col("keep.last") + 1)).otherwise(F.col("first"))
+    spans = found.where(place != F.col("keep")).groupBy("doc_id", "row").agg(
+        F.collect_set(F.struct(start.alias("first"), "last")).alias("spans"))
+    lines = F.flatten(F.transform("spans", lambda x: F.sequence(x["first"], x["last"])))
+    return spans.select("doc_id", "row", F.array_distinct(lines).alias("removed"))
+
+
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """Remove repeated three-line passages from ``docs(doc_id, text)``.
 
@@ -47,28 +73,25 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     lines, ``n_lines``, ``n_removed`` and ``removed`` (numbers from 0 of the lines removed whole;
     a long line can also lose some of its pieces). A text of fewer than three lines and pieces
     that are not blank is left as it is; a null text stays null with no
-    lines; other columns are ignored. Rows that
+    lines; other columns are ignored; an empty table gives none. Rows that
     repeat a doc_id with another text are compared like any others; rows equal in both are
     treated alike.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("row"))
-    windows = _windows(rows, ["doc_id", "row"])
-    place = F.struct("doc_id", "row", "first", "last")
-    repeated = (windows.groupBy("h1", "h2").agg(F.min(place).alias("keep"), F.count("*").alias("times"))
-                .where("times > 1").select("h1", "h2", "keep"))
-    later = windows.join(repeated, ["h1", "h2"]).where(place != F.col("keep"))
-    # A later occurrence may overlap the first one of the same window, which stays.
-    same = (F.col("doc_id") == F.col("keep.doc_id")) & (F.col("row") == F.col("keep.row"))
-    start = F.when(same, F.greatest("first", F.col("keep.last") + 1)).otherwise(F.col("first"))
-    removed = (later.select("doc_id", "row", F.explode(F.sequence(start, "last")).alias("line")).distinct()
-               .groupBy("doc_id", "row").agg(F.sort_array(F.collect_list("line")).alias("removed")))
-    out = rows.join(removed, ["doc_id", "row"], "left")
-    out = out.withColumn("n_lines", F.coalesce(F.size(F.split("text", "\n", -1)), F.lit(0)))
-    stay = F.filter(_pieces("text"), lambda x, i: ~F.array_contains("removed", i))
-    out = out.withColumn("stay", F.when(F.col("removed").isNotNull(), stay))
+    lost = stored(_later_lines(stored(_windows(rows, ["doc_id", "row"]), "windows")), "lost_lines")
+    touched, whole = split_rows(rows, lost.select("doc_id"), "doc_id")
+    touched = touched.join(lost, ["doc_id", "row"], "left").withColumn(
+        "pieces", F.when(F.col("removed").isNotNull(), _pieces("text")))
+    left = F.array_except(F.sequence(F.lit(0), F.size("pieces") - 1), F.col("removed"))
+    touched = touched.withColumn("stay", F.transform(left, lambda i: F.get("pieces", i)))
     joined = F.transform("stay", lambda x, i: F.concat(
         F.when(F.get("stay", i - 1)["line"] != x["line"], "\n").otherwise(""), x["piece"]))
-    gone = F.array_except(F.sequence(F.lit(0), F.col("n_lines") - 1), F.col("stay.line"))
-    gone = F.when(F.col("stay").isNotNull(), gone).otherwise(F.array().cast("array<int>"))
-    return out.select("doc_id", F.when(F.col("stay").isNotNull(), F.array_join(joined, "")).otherwise(F.col("text"))
-                      .alias("text"), "n_lines", F.size(gone).alias("n_removed"), gone.alias("removed"))
+    gone = F.array_except(F.sequence(F.lit(0), F.size(F.split("text", "\n", -1)) - 1), F.col("stay.line"))
+    touched = touched.select("doc_id", "text", F.array_join(joined, "").alias("shorter"), gone.alias("removed"))
+    nothing = whole.select("doc_id", "text", F.lit(None).cast("string").alias("shorter"),
+                           F.lit(None).cast("array<int>").alias("removed"))
+    removed = F.coalesce("removed", F.array().cast("array<int>"))
+    return touched.unionByName(nothing).select(
+        "doc_id", F.coalesce("shorter", "text").alias("text"),
+        F.coalesce(F.size(F.split("text", "\n", -1)), F.lit(0)).alias("n_lines"),
+        F.size(removed).alias("n_removed"), removed.alias("removed"))

@@ -131,6 +131,35 @@ def test_repeated_passages_on_one_line_are_removed(make_docs):
     assert got[4].text.startswith(prose(4, 20)) and len(got[4].text.split()) < 40 and got[4].n_removed == 0
 
 
+def without_repeats(rows):
+    """Lines of each text that stay, and the numbers of the others, window by window."""
+    windows = collections.defaultdict(list)
+    for i, text in rows:
+        filled = [(k, x.strip(" ")) for k, x in enumerate((text or "").split("\n")) if x.strip(" ")]
+        for w in zip(filled, filled[1:], filled[2:]):
+            windows[tuple(x for _, x in w)].append((i, w[0][0], w[2][0]))
+    gone = collections.defaultdict(set)
+    for places in windows.values():
+        keep = min(places)
+        for i, first, last in places:
+            if (i, first, last) != keep:
+                gone[i] |= set(range(max(first, keep[2] + 1) if i == keep[0] else first, last + 1))
+    return {i: (text and "\n".join(x for k, x in enumerate(text.split("\n")) if k not in gone[i]), sorted(gone[i]))
+            for i, text in rows}
+
+
+@pytest.mark.parametrize("common", [1, 1000])
+def test_repeated_lines_match_a_plain_search(make_docs, monkeypatch, common):
+    monkeypatch.setattr(line_dedup, "COMMON", common)  # with 1 no window is common, with 1000 all are
+    r = random.Random(4)
+    rows = [(k, "\n".join(r.choice(["a", "b", " c ", "d e", "", "f", "g", "h"]) for _ in range(r.randrange(12))))
+            for k in range(150)]
+    rows += [(200 + k, rows[7][1]) for k in range(60)] + [(300, None), (301, ""), (302, prose(6, 18_000))]
+    got = {x.doc_id: (x.text, x.removed) for x in line_dedup.remove_repeated_lines(make_docs(rows)).collect()}
+    assert got == without_repeats(rows)
+    assert line_dedup.remove_repeated_lines(make_docs(rows).limit(0)).count() == 0
+
+
 # -- mixing and sharding ---------------------------------------------------------
 
 def test_mixture_meets_its_targets(make_docs):
