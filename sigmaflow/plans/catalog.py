@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sigmaflow.operators import (asymmetric, backtest, bootstrap, forecasts as fc, garch, point_in_time, portfolio,
+from sigmaflow.operators import (asymmetric, backtest, bootstrap, costs, forecasts as fc, garch, point_in_time, portfolio,
                                  prices as px, registry, returns, sizing, volatility)
 from sigmaflow.plans.jobs import run_prices
 from sigmaflow.sources import export_files
@@ -276,6 +276,15 @@ def portfolio_risk_contribution(spark: SparkSession, root: str) -> DataFrame:
     return portfolio.risk_contribution(backtest.naive_daily_rows(volatility.naive_vol_forecast(_q(spark, root))))
 
 
+def portfolio_vol_target(spark: SparkSession, root: str) -> DataFrame:
+    q = _q(spark, root)
+    return portfolio.vol_target_portfolio(backtest.naive_daily_rows(volatility.naive_vol_forecast(q)), q)
+
+
+def backtest_with_costs(spark: SparkSession, root: str) -> DataFrame:
+    return costs.backtest_with_costs(_daily(spark, root))
+
+
 def point_in_time_backtest(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return point_in_time.point_in_time_backtest(t.bars, t.forecasts, t.runs)

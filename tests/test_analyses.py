@@ -10,7 +10,7 @@ import pytest
 from helpers import bars, days, prices_frame
 from sigmaflow import schemas
 from sigmaflow.functions import asymmetric_kernel, garch_kernel
-from sigmaflow.operators import (asymmetric, backtest, bootstrap, point_in_time, portfolio, prices as px,
+from sigmaflow.operators import (asymmetric, backtest, bootstrap, costs, point_in_time, portfolio, prices as px,
                                  settings_search)
 
 
@@ -181,3 +181,49 @@ def test_settings_are_chosen_by_the_past_only(spark):
     later = vols.assign(vol=vols.vol.where([d.year < last for d in vols.date], 0.01))
     assert {y: (c.window_size, c.target_vol, c.weight_clip, c.train_sharpe) for y, c in choices(later).items()} == {
         y: (c.window_size, c.target_vol, c.weight_clip, c.train_sharpe) for y, c in got.items()}
+
+
+# -- costs and the size of the portfolio -----------------------------------------------
+
+def test_costs_are_taken_from_every_day(spark):
+    rows = [(1, "AAA", d, w, r, math.log(1 + w * (math.exp(r) - 1)))
+            for d, w, r in zip(days(4), [0.5, 1.5, 1.5, 0.2], [0.01, -0.02, 0.03, -0.01])]
+    daily = spark.createDataFrame(rows, "run_id long, ticker string, date date, weight double, bh_log_return double, "
+                                        "strat_log_return double")
+    got = costs.backtest_with_costs(daily).first()
+    # Written out by hand: half a unit bought, one more, none, 1.3 sold; half a unit borrowed on two days.
+    paid = [0.0005 * 0.5, 0.0005 * 1.0 + 0.04 / 252 * 0.5, 0.04 / 252 * 0.5, 0.0005 * 1.3]
+    net = np.array([math.log(1 + w * (math.exp(r) - 1) - c) for (_, _, _, w, r, _), c in zip(rows, paid)])
+    assert (got.n_days, got.traded) == (4, pytest.approx(2.8))
+    assert got.net_sharpe == pytest.approx(net.mean() / net.std(ddof=1) * math.sqrt(252))
+    assert got.net_max_drawdown == pytest.approx(math.exp(net[1]) - 1)
+    free = costs.backtest_with_costs(daily, 0.0, 0.0).first()
+    assert free.net_sharpe == pytest.approx(free.gross_sharpe) and free.gross_sharpe > got.net_sharpe
+
+
+def test_portfolio_is_sized_by_its_past(spark, monkeypatch):
+    monkeypatch.setattr(portfolio, "TICKERS_AT_ONCE", 2)
+    dates, rng, span = days(37), np.random.default_rng(5), 10
+    r = pd.DataFrame(rng.standard_normal((37, 5)) / 50, index=dates, columns=list("abcde")).mask(rng.random((37, 5)) < 0.15)
+    w = pd.DataFrame(rng.uniform(0.1, 1.5, (37, 5)), index=dates, columns=list("abcde")).where(r.notna())
+    w.iloc[:3, :] = np.nan  # the portfolio begins later than the prices
+    prices = spark.createDataFrame([(t, d, float(x)) for (d, t), x in r.stack().dropna().items()],
+                                   "ticker string, date date, log_return double")
+    daily = spark.createDataFrame([(t, d, float(x)) for (d, t), x in w.stack().dropna().items()],
+                                  "ticker string, date date, weight double")
+    got = {x.date: x for x in portfolio.vol_target_portfolio(daily, prices, days=span).collect()}
+    simple = (np.exp(r.iloc[3:]) - 1).fillna(0.0)
+    assert sorted(got) == dates[3 + span:]
+    level = peak = None
+    for k, d in enumerate(dates[3:]):
+        if k < span:
+            continue
+        own = w.loc[d].dropna()
+        past = (simple.iloc[k - span:k][own.index] * own).mean(axis=1)
+        vol = past.std(ddof=1) * math.sqrt(252)
+        scale = min(0.1 / vol, 1.5 / own.mean())
+        port = math.log(1 + scale * (simple.loc[d][own.index] * own).mean())
+        level = (level or 0.0) + port
+        peak = level if peak is None else max(peak, level)
+        want = (len(own), vol, scale, scale * own.mean(), port, math.exp(level), math.exp(level - peak) - 1)
+        assert tuple(got[d])[1:] == pytest.approx(want)
