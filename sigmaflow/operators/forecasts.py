@@ -124,15 +124,20 @@ def window_log_likelihood(forecasts: DataFrame, runs: DataFrame, prices: DataFra
                   ["run_id", "ticker", "date"], "left"))
 
 
-def next_day_forecast(forecasts: DataFrame, runs: DataFrame, prices: DataFrame,
-                      block: int = garch.TARGET_BLOCK_DAYS) -> DataFrame:
-    """Next-day volatility of every registered run from its latest stored parameters
-    and the ticker's most recent ``window_size`` returns."""
+def latest_parameters(forecasts: DataFrame, runs: DataFrame) -> DataFrame:
+    """The parameters stored for each registered run's last forecast day, with its ticker and window."""
     f = (distinct_forecasts(forecasts, by=("run_id",))
          .join(runs.select("run_id", "window_size"), "run_id", "inner"))
     latest = f.groupBy("run_id").agg(F.max_by(F.struct("ticker", "omega", "alpha", "beta",
                                                        "window_size"), F.col("date")).alias("_p"))
-    latest = latest.select("run_id", "_p.*")
+    return latest.select("run_id", "_p.*")
+
+
+def next_day_forecast(forecasts: DataFrame, runs: DataFrame, prices: DataFrame,
+                      block: int = garch.TARGET_BLOCK_DAYS) -> DataFrame:
+    """Next-day volatility of every registered run from its latest stored parameters
+    and the ticker's most recent ``window_size`` returns."""
+    latest = latest_parameters(forecasts, runs)
     numbered = _numbered_for(prices, latest.select("ticker").distinct())
     last = numbered.groupBy("ticker").agg(F.max("i").alias("as_of"),
                                           F.max("date").alias("as_of_date"))

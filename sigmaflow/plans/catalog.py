@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sigmaflow.operators import (asymmetric, backtest, bootstrap, costs, forecasts as fc, garch, point_in_time, portfolio,
-                                 prices as px, registry, returns, sizing, volatility)
+from sigmaflow.operators import (asymmetric, backtest, bootstrap, costs, forecasts as fc, garch, outlook,
+                                 point_in_time, portfolio, prices as px, registry, returns, sizing, volatility)
 from sigmaflow.plans.jobs import run_prices
 from sigmaflow.sources import export_files
 from sigmaflow.sources.tables import Tables
@@ -285,6 +285,11 @@ def backtest_with_costs(spark: SparkSession, root: str) -> DataFrame:
     return costs.backtest_with_costs(_daily(spark, root))
 
 
+def drawdown_outlook(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return outlook.drawdown_outlook(t.forecasts, t.runs, px.prices(t.bars))
+
+
 def point_in_time_backtest(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return point_in_time.point_in_time_backtest(t.bars, t.forecasts, t.runs)

@@ -10,7 +10,7 @@ import pytest
 from helpers import bars, days, prices_frame
 from sigmaflow import schemas
 from sigmaflow.functions import asymmetric_kernel, garch_kernel
-from sigmaflow.operators import (asymmetric, backtest, bootstrap, costs, point_in_time, portfolio, prices as px,
+from sigmaflow.operators import (asymmetric, backtest, bootstrap, costs, outlook, point_in_time, portfolio, prices as px,
                                  settings_search)
 
 
@@ -227,3 +227,38 @@ def test_portfolio_is_sized_by_its_past(spark, monkeypatch):
         peak = level if peak is None else max(peak, level)
         want = (len(own), vol, scale, scale * own.mean(), port, math.exp(level), math.exp(level - peak) - 1)
         assert tuple(got[d])[1:] == pytest.approx(want)
+
+
+# -- simulated drawdowns -----------------------------------------------------------------
+
+def test_simulated_drawdowns_follow_a_walk_day_by_day():
+    args, n = (0.3, 4e-6, 0.1, 0.85, 0.1, 1.5), 4000
+    got = outlook.simulated_drawdowns(*args, np.random.default_rng(1), 60, 20)
+    vol, omega, alpha, beta, target, cap = args
+    z = np.random.default_rng(1).standard_normal((20, 60))
+    for path in range(60):
+        h = before = vol ** 2 / 252
+        equity = ([], [])
+        for day in range(20):
+            x = math.sqrt(h) * z[day, path]
+            simple = min(target / math.sqrt(252 * before), cap) * (math.exp(x) - 1)
+            for leg, r in zip(equity, (math.exp(x), 1 + simple)):
+                leg.append((leg[-1] if leg else 1.0) * r)
+            before, h = h, omega + alpha * x * x + beta * h
+        for leg, have in zip(equity, got):
+            assert have[path] == pytest.approx(min(e / max(leg[:k + 1]) - 1 for k, e in enumerate(leg)))
+    calm, wild = (outlook.simulated_drawdowns(v, 0.0, 0.0, 1.0, 0.1, 9.0, np.random.default_rng(2), n) for v in (0.0, 30.0))
+    assert (calm[0] == 0).all() and (wild[0] < -0.99).all() and np.isfinite(wild[1]).all()
+
+
+def test_outlook_leaves_out_runs_without_usable_parameters(spark):
+    dates = days(40)
+    registry = spark.createDataFrame([(k, "AAA", 30, 1, None, None, None, None, dt.datetime(2024, 1, 1)) for k in range(4)],
+                                     schemas.RUNS)
+    stored = [(0, 4e-6, 0.1), (1, None, 0.1), (2, 4e-6, -0.1)]
+    forecasts = spark.createDataFrame([(k, "AAA", dates[-1], 0.2, omega, alpha, 0.8, True) for k, omega, alpha in stored],
+                                      schemas.FORECASTS)
+    prices = prices_frame(spark, "AAA", [float(x) for x in returns(40, 3)])
+    first, again = (outlook.drawdown_outlook(forecasts, registry, prices, paths=500).collect() for _ in range(2))
+    assert [r.run_id for r in first] == [0] and first == again
+    assert -1 <= first[0].bh_tail_drawdown < first[0].bh_median_drawdown < 0
