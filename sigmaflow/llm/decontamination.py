@@ -17,20 +17,21 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
-from sigmaflow.llm.tables import with_python
+from sigmaflow.llm.tables import stored, with_python
 from sigmaflow.llm.words import split_clean_words, spread, text_slices
 
 K1, B = 1.2, 0.75
 #: Share of an item's own score that a passage must reach to be verified.
 THRESHOLD = 0.6
 RUN, OVERLAP = 5, 0.8
-#: Items of one index. More items make more indexes, each a pass over the documents.
+#: Items of one index, about. More items make more indexes, each a pass over the documents.
 INDEX_ITEMS = 20_000
 BLOCK_ITEMS = 2
 FOUND = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double, first_word long"
@@ -46,10 +47,20 @@ def _sums(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return found, np.bincount(at, values, len(found))
 
 
+@dataclass
+class ItemCounts:
+    """What the scores depend on besides an item's own text, taken over the items of all indexes."""
+
+    items: int
+    mean_length: float
+    longest: int
+    held: dict[str, int]  # how many items hold a word
+
+
 class ItemIndex:
     """Scores of each word for a bounded set of items, and its largest score by block."""
 
-    def __init__(self, items: list[tuple[int, str]], threshold: float = THRESHOLD,
+    def __init__(self, items: list[tuple[int, str]], counts: ItemCounts, threshold: float = THRESHOLD,
                  overlap: float = OVERLAP):
         sentences = [[x for x in re.split(r"(?<=[.?!])\s+|\n", text) if x.strip()] for _, text in items]
         offsets, codes, dictionary = _split(pa.array([x for own in sentences for x in own], pa.string()))
@@ -64,16 +75,16 @@ class ItemIndex:
                 self.coded.append(np.concatenate(parts))
                 self.questions.append(sum(map(len, parts[:-1])) or len(parts[0]))
         # An item with words put in between is longer than the item itself.
-        self.longest = math.ceil(max(map(len, self.coded), default=1) * (2 - overlap)) + 1
+        self.longest = math.ceil(counts.longest * (2 - overlap)) + 1
         size, n = len(self.words), len(self.ids)
         pairs = [np.unique(x, return_counts=True) for x in self.coded]
         item = np.repeat(np.arange(n), [len(w) for w, _ in pairs])
         word = np.concatenate([np.zeros(0, np.int64), *(w for w, _ in pairs)])
         times = np.concatenate([np.zeros(0, np.int64), *(t for _, t in pairs)])
         lengths = np.array([len(x) for x in self.coded], float)
-        held = np.bincount(word, minlength=size)
-        score = (np.log(1 + (n - held + 0.5) / (held + 0.5))[word] * times * (K1 + 1)
-                 / (times + K1 * (1 - B + B * lengths[item] / max(1.0, lengths.mean() if n else 1.0))))
+        held = np.array([counts.held[w] for w in self.words], np.int64)
+        score = (np.log(1 + (counts.items - held + 0.5) / (held + 0.5))[word] * times * (K1 + 1)
+                 / (times + K1 * (1 - B + B * lengths[item] / counts.mean_length)))
         score /= np.bincount(item, score, n)[item]
         self.scores = [dict(zip(w.tolist(), s.tolist()))
                        for (w, _), s in zip(pairs, np.split(score, np.cumsum([len(w) for w, _ in pairs])[:-1]))]
@@ -183,6 +194,19 @@ def _search(index: ItemIndex, overlap: float):
     return run
 
 
+def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The number of words and the distinct words of each item."""
+    for batch in batches:
+        for part in text_slices(batch):
+            offsets, codes, dictionary = _split(part.column(1))
+            own = [np.unique(codes[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
+            ends = np.cumsum([0, *map(len, own)]).astype(np.int32)
+            words = dictionary.cast(pa.string()).take(pa.array(np.concatenate([np.zeros(0, np.int64), *own])))
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), pa.array(np.diff(offsets), pa.int64()), pa.ListArray.from_arrays(pa.array(ends), words)],
+                ["first_id", "length", "words"])
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD, overlap: float = OVERLAP) -> DataFrame:
     """Find the items of ``items(item_id, text)`` that stand in the texts of ``docs(doc_id, text)``.
 
@@ -195,20 +219,30 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD,
     either side match nothing; equal items are all reported; other columns are ignored;
     rows that repeat a doc_id are searched each.
 
-    Items are indexed in groups of at most ``INDEX_ITEMS``, so that an index has a bounded
-    size; each group is searched in a pass of its own.
+    Equal items are searched once. Items are indexed in groups of about ``INDEX_ITEMS``, so that an index
+    has a bounded size; each group is searched in a pass of its own. Word counts and lengths are
+    taken over all items, so the groups change no result.
     """
     with_python(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("text is not null")
     usable = items.select(F.col("item_id").cast("long").alias("item_id"), "text")
     usable = usable.where("item_id is not null and text is not null")
-    groups = -(-usable.count() // INDEX_ITEMS)
+    own_id = F.min("item_id").over(Window.partitionBy("text")).alias("first_id")
+    usable = stored(usable.select("item_id", "text", own_id), "items")
+    distinct = usable.select("first_id", "text").distinct()
+    words = stored(distinct.mapInArrow(_item_words, "first_id long, length long, words array<string>")
+                   .where("length > 0"), "item_words")
+    n, mean, longest = words.agg(F.count("*"), F.avg("length"), F.max("length")).first()
+    held = stored(words.select(F.explode("words").alias("word")).groupBy("word").count(), "word_counts")
     out = docs.sparkSession.createDataFrame([], FOUND)
-    size = 2 * groups if groups > 1 else 1  # twice the groups, so that uneven hashes stay below the bound
-    for k in range(size if groups else 0):
-        own = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(size)) == k)
-        rows = sorted((r.item_id, r.text) for r in own.collect())
-        if len(rows) > INDEX_ITEMS:
-            raise ValueError("an item occurs too often; remove copies of items first")
-        out = out.unionByName(texts.mapInArrow(_search(ItemIndex(rows, threshold, overlap), overlap), FOUND))
-    return out
+    groups = -(-n // INDEX_ITEMS)
+    for k in range(groups):
+        def mine(rows: DataFrame) -> DataFrame:
+            return rows.where(F.pmod(F.xxhash64("first_id"), F.lit(groups)) == k)
+        known = held.join(mine(words).select(F.explode("words").alias("word")), "word", "left_semi").collect()
+        index = ItemIndex(sorted((r.first_id, r.text) for r in mine(distinct).collect()),
+                          ItemCounts(n, mean, longest, {r["word"]: r["count"] for r in known}), threshold, overlap)
+        out = out.unionByName(texts.mapInArrow(_search(index, overlap), FOUND))
+    equal = usable.select("item_id", F.col("first_id").alias("_first"))
+    return (out.withColumnRenamed("item_id", "_first").join(equal, "_first")
+            .select(*[c.split()[0] for c in FOUND.split(", ")]))

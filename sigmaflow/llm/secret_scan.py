@@ -86,27 +86,35 @@ def with_features(candidates: DataFrame) -> DataFrame:
         "dictionary": _share("(?i)(" + "|".join(DICTIONARY) + ")"), **{k: v.cast("double") for k, v in flag.items()}})
 
 
-def train_forest(labelled: DataFrame, trees: int = 40, depth: int = 6, seed: int = 7) -> PipelineModel:
+def train_forest(labelled: DataFrame, trees: int = 40, depth: int = 6, seed: int = 7) -> PipelineModel | None:
     """Fit the forest to ``labelled(text, finding, is_secret)``: texts in which a string was
-    found and judged. Rows with nulls, or whose finding is no candidate, are passed over."""
+    found and judged. Rows with nulls, or whose finding is no candidate, are passed over. Without
+    both secrets and others left to learn from, there is no forest."""
     known = labelled.dropna(subset=["text", "finding", "is_secret"]).select(
         "text", F.col("finding").alias("judged"), F.col("is_secret").cast("double").alias("label"))
     rows = with_features(find_candidates(known, ["judged", "label"]).where("finding = judged"))
     rows = stored(rows.select("label", *FEATURES), "findings")  # the learner reads them several times
+    if rows.select("label").distinct().count() < 2:
+        return None
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed)
     return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(rows)
 
 
-def scan_secrets(docs: DataFrame, forest: PipelineModel, least: float = 0.5) -> DataFrame:
+def scan_secrets(docs: DataFrame, forest: PipelineModel | None, least: float = 0.5) -> DataFrame:
     """Find the secrets in every whole text of ``docs(doc_id, text)``.
 
     Returns one row for each finding that the forest gives at least ``least``: ``doc_id``,
     ``start`` (characters from 0), ``length``, ``preview`` (its first four characters; the
     secret itself isn't copied), ``sha256`` of it, to tell equal ones, and ``score``. Null
-    and empty texts have none; other columns are ignored; repeated rows are each scanned.
+    and empty texts have none, and nor has an empty table; other columns are ignored; repeated rows
+    are each scanned. Without a forest nothing can be judged, and no row is returned.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    judged = forest.transform(with_features(find_candidates(rows, ["doc_id"])))
-    return (judged.withColumn("score", vector_to_array("probability")[1]).where(F.col("score") >= least)
+    found = with_features(find_candidates(rows, ["doc_id"]))
+    if forest is None:
+        judged = found.withColumn("score", F.lit(0.0)).limit(0)
+    else:
+        judged = forest.transform(found).withColumn("score", vector_to_array("probability")[1])
+    return (judged.where(F.col("score") >= least)
             .select("doc_id", "start", F.length("finding").alias("length"),
                     F.left("finding", F.lit(4)).alias("preview"), F.sha2("finding", 256).alias("sha256"), "score"))

@@ -240,6 +240,20 @@ def test_one_changed_word_does_not_hide_a_leak(spark, make_docs):
     assert {(r.doc_id, r.item_id) for r in got.collect()} == want
 
 
+def test_splitting_the_items_changes_no_leak(spark, make_docs, monkeypatch):
+    items = [(k, prose(350 + k, 5 + k) + ". " + prose(380 + k, 3 + k % 5) + ".") for k in range(30)]
+    items += [(100, items[3][1]), (101, items[3][1]), (102, None), (103, "... ")]  # equal and empty ones
+    rows = [*ODD, *[(k, f"{prose(7, 90)} {changed(items[k][1], k, k % 3)} {prose(8, 200)}") for k in range(30)]]
+    table = spark.createDataFrame(items, "item_id long, text string")
+    whole = decontamination.find_leaks(make_docs(rows), table).collect()
+    monkeypatch.setattr(decontamination, "INDEX_ITEMS", 7)
+    split = decontamination.find_leaks(make_docs(rows), table).collect()
+    key = lambda r: (r.doc_id, r.item_id)
+    assert [(key(r), pytest.approx(tuple(r))) for r in sorted(whole, key=key)] == [
+        (key(r), tuple(r)) for r in sorted(split, key=key)]
+    assert {(3, 3), (3, 100), (3, 101), (0, 0)} <= set(map(key, whole))
+
+
 # -- licences --------------------------------------------------------------------
 
 def test_automaton_knows_every_run():

@@ -62,3 +62,11 @@ def test_values_of_secret_names_are_candidates(spark):
             assert text[got[k, finding].start:].startswith(finding)
             assert got[k, finding].secret_words == (k not in (7, 8))
             assert got[k, finding].assigned or k in (6, 7)
+
+
+def test_nothing_to_learn_from_gives_no_findings(spark):
+    made_up = 'text token = "04db04db04db04db04db"'
+    docs = spark.createDataFrame([(1, made_up), (1, made_up), (2, None)], "doc_id long, text string")
+    for rows in ([], [(made_up, "04db04db04db04db04db", 1)]):
+        forest = secret_scan.train_forest(spark.createDataFrame(rows, "text string, finding string, is_secret int"))
+        assert forest is None and secret_scan.scan_secrets(docs, forest).count() == 0
