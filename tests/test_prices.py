@@ -68,6 +68,18 @@ def test_exact_copies_are_merged_but_conflicting_rows_fail(spark):
         px.prices(bars(spark, bad)).collect()
 
 
+def test_copies_are_found_without_a_table_of_keys(spark, capsys):
+    d = days(3)
+    rows = [("AAA", x, c, 1) for x, c in zip(d, [100.0, None, 121.0])]
+    found = px.batch_returns(bars(spark, [*rows, *rows, ("BBB", d[0], 5.0, 2), ("BBB", d[1], 10.0, 2)]))
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate(" not in plan and plan.count("Sort [") == 1
+    assert [(r.ticker, r.date, round(r.log_return, 6)) for r in found.collect()] == [("BBB", d[1], 0.693147)]
+    with pytest.raises(Exception, match="holds two different rows"):
+        px.batch_returns(bars(spark, [*rows, ("AAA", d[1], 7.0, 1)])).collect()
+
+
 def test_upsert_is_idempotent_and_order_free(spark):
     d = days(4)
     first = bars(spark, [("AAA", x, c, 1) for x, c in zip(d[:3], [100.0, 110.0, 121.0])])
