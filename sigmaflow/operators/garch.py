@@ -10,7 +10,7 @@ into blocks of ``B`` days (a multiple of the refit interval, so every block star
 on a refit day). Each return row is sent to every block whose windows contain it
 (about ``1 + W / B`` blocks), the rows are hash-partitioned on ``(ticker, block)``
 and each block is fitted in one grouped pandas UDF call, all its windows at once.
-A group holds at most ``W + B`` rows whatever the data size, and a ticker that holds
+A group holds at most ``W + B`` rows (``B`` is 500 days, or 128 refits if longer) whatever the data size, and a ticker that holds
 a third of all rows simply yields more blocks.
 """
 
@@ -28,7 +28,7 @@ WINDOW = 756
 SCALE = 100.0
 # Fixed parameters, in percent units, for checks that need no fitting.
 FIXED_OMEGA, FIXED_ALPHA, FIXED_BETA = 0.05, 0.10, 0.85
-TARGET_BLOCK_DAYS = 500
+TARGET_BLOCK_DAYS, BLOCK_REFITS = 500, 128
 
 
 def numbered_returns(prices: DataFrame) -> DataFrame:
@@ -111,9 +111,13 @@ def anchor_unit(refit_every: int) -> int:
 
 
 def block_days(refit_every: int, target: int = TARGET_BLOCK_DAYS) -> int:
-    """Forecast days per block: a multiple of the anchor unit near ``target``."""
+    """Forecast days per block: a multiple of the anchor unit near ``target``.
+
+    With rare refits a block is longer, so that it still has about ``BLOCK_REFITS`` windows to fit
+    at once, and fewer returns travel to two blocks.
+    """
     unit = anchor_unit(refit_every)
-    return unit * max(1, round(target / unit))
+    return unit * max(1, round(max(target, BLOCK_REFITS * refit_every) / unit))
 
 
 def fit_refits(x2: np.ndarray, steps: np.ndarray, refit_every: int):

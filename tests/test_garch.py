@@ -99,3 +99,10 @@ def test_many_targets_on_one_ticker_are_sliced_without_loss(spark, monkeypatch):
     assert len(whole) == len(sliced) == 155
     assert [r[:3] for r in whole] == [r[:3] for r in sliced]
     assert np.allclose([r[3:] for r in whole], [r[3:] for r in sliced])
+
+
+def test_rare_refits_share_longer_blocks():
+    assert garch.block_days(1) == 500
+    for every in (5, 21, 63):
+        days = garch.block_days(every)
+        assert days % garch.anchor_unit(every) == 0 and days // every >= 100
