@@ -19,7 +19,8 @@ from __future__ import annotations
 
 import numpy as np
 
-from sigmaflow.functions.garch_kernel import OMEGA_FLOOR, SCAN_MIN_BETA, _scan
+from sigmaflow.functions.garch_kernel import (COLUMNS, OMEGA_FLOOR, SCAN_MIN_BETA, STEPS, _carry, _dot,
+                                              _powers, _runs, _scan)
 
 #: Bounds that can hold a step back, by the parameters' weights: omega, p = 1, up, down, beta.
 _NORMALS = np.array([[1.0, 0, 0, 0], [0, 0.5, 0.5, 1], [0, 1, 0, 0], [0, 0, 1, 0], [0, 0, 0, 1]])
@@ -49,14 +50,44 @@ def loglik(x: np.ndarray, p: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return -0.5 * (np.log(h[:-1]) + squares / h[:-1]).sum(axis=0), h[-1]
 
 
+def forecast_variance(x: np.ndarray, p: np.ndarray) -> np.ndarray:
+    """Next day's variance alone, of each window of scaled returns ``x``."""
+    omega, up, down, beta = p
+    h = omega + ((up + down) / 2 + beta) * (x * x).mean(axis=0)
+    for day in np.ascontiguousarray(x):
+        h = omega + np.where(day < 0, down, up) * (day * day) + beta * h
+    return h
+
+
+def _column_scores(x: np.ndarray, p: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    n, m2, beta, powers = len(x), (x * x).mean(axis=0), p[3], _powers(p[3])
+    after = np.s_[n % STEPS:, n // STEPS]  # the places behind the window's last step
+    x = _runs(x)
+    squares = x * x
+    falls = np.where(x < 0, squares, 0)
+    rises = squares - falls
+    h = _carry(p[0] + p[1] * rises + p[2] * falls, beta, p[0] + ((p[1] + p[2]) / 2 + beta) * m2, powers)
+    h[after] = 1
+    inverse = 1 / h
+    d = [_carry(v, beta, start, powers) for v, start in (
+        (np.ones_like(h), np.ones_like(m2)), (rises, m2 / 2), (falls, m2 / 2), (h, m2))]
+    for part in d:
+        part *= inverse
+        part[after] = 0
+    squares *= inverse
+    squares -= 1
+    hessian = np.empty((len(m2), 4, 4))
+    for i in range(4):
+        for j in range(i, 4):
+            hessian[:, i, j] = hessian[:, j, i] = 0.5 * _dot(d[i], d[j])
+    return np.stack([0.5 * _dot(squares, part) for part in d], axis=1), hessian
+
+
 def _scores(x: np.ndarray, p: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Gradient ``(m, 4)`` and expected negative Hessian ``(m, 4, 4)`` of the log-likelihood."""
-    squares, m2 = x * x, (x * x).mean(axis=0)
-    rises, falls = np.where(x < 0, 0, squares), np.where(x < 0, squares, 0)
-    h = _variances(rises, falls, m2, p)[:-1]
-    inputs = np.stack([np.ones_like(h), rises, falls, h], axis=1)[:-1]
-    d = _recursion(inputs, p[3], np.stack([np.ones_like(m2), m2 / 2, m2 / 2, m2])) / h[:, None]
-    return (0.5 * np.einsum("km,kim->mi", squares / h - 1, d), 0.5 * np.einsum("kim,kjm->mij", d, d))
+    gradients, hessians = zip(*(_column_scores(x[:, s:s + COLUMNS], p[:, s:s + COLUMNS])
+                                for s in range(0, x.shape[1], COLUMNS)))
+    return np.concatenate(gradients), np.concatenate(hessians)
 
 
 def _inside(p: np.ndarray) -> np.ndarray:

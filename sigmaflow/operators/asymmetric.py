@@ -28,7 +28,7 @@ def _compare_block(window: int, every: int, block: int):
         owner = np.cumsum(refit) - 1
         with np.errstate(all="ignore"):
             symmetric = garch_kernel.forecast_variance(windows ** 2, omega[owner], alpha[owner], beta[owner])
-            _, asymmetric = asymmetric_kernel.loglik(windows, p[:, owner])
+            asymmetric = asymmetric_kernel.forecast_variance(windows, p[:, owner])
         return pd.DataFrame({
             "ticker": rows["ticker"].iloc[0], "date": rows["date"].to_numpy()[days - i[0]], "refit_day": refit,
             "gamma": np.where(refit, (p[2] - p[1])[owner], np.nan),

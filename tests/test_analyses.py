@@ -135,6 +135,12 @@ def test_asymmetric_fit_recovers_parameters_and_never_loses():
         assert ll[j] == pytest.approx(total)
 
 
+def test_asymmetric_variance_forecast_is_the_last_of_the_likelihood():
+    x = np.random.default_rng(2).standard_normal((70, 9))
+    p = np.stack([np.full(9, 0.05), np.full(9, 0.03), np.full(9, 0.1), np.linspace(0.01, 0.9, 9)])
+    assert np.allclose(asymmetric_kernel.forecast_variance(x, p), asymmetric_kernel.loglik(x, p)[1], rtol=1e-12)
+
+
 def test_asymmetric_forecasts_win_where_falls_count_more(spark):
     q = prices_frame(spark, "AAA", [float(v) for v in simulated(1500, 1, 0.0, 0.3) / 100]).unionByName(
         prices_frame(spark, "BBB", [0.01] * 500))
