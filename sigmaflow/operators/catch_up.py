@@ -73,14 +73,14 @@ def _forecast_stretch(series: pd.DataFrame, days: pd.DataFrame) -> pd.DataFrame:
     refit = (step >= 0) & (step % every == 0)
     if refit.any():
         w, a, b, _, ok = garch.fit_refits(views[refit].T, step[refit], every)
-        owner = np.cumsum(refit) - 1
-        w, a, b, ok = w[owner], a[owner], b[owner], ok[owner]
-        stored = np.stack([w / garch.SCALE ** 2, a, b])
+        changes, owner = refit, np.cumsum(refit) - 1
+        ok, stored = ok[owner], np.stack([w / garch.SCALE ** 2, a, b])[:, owner]
     else:  # the last stored parameters, unchanged
         stored = np.repeat(days[["omega", "alpha", "beta"]].to_numpy(np.float64)[:1].T, len(days), axis=1)
-        w, a, b, ok = stored[0] * garch.SCALE ** 2, stored[1], stored[2], np.ones(len(days), bool)
+        w, a, b = stored[:, :1] * np.array([[garch.SCALE ** 2], [1.0], [1.0]])
+        changes, ok = np.arange(len(days)) == 0, np.ones(len(days), bool)
     with np.errstate(all="ignore"):
-        h = garch_kernel.forecast_variance(views.T, w, a, b)
+        h = garch_kernel.forecast_series(views, changes, w, a, b)
     return pd.DataFrame({"run_id": days["run_id"].to_numpy(), "ticker": days["ticker"].to_numpy(),
                          "date": days["date"].to_numpy(), "forecasted_vol": np.sqrt(h) / garch.SCALE * SQRT_TRADING_DAYS,
                          "omega": stored[0], "alpha": stored[1], "beta": stored[2], "persistence": stored[1] + stored[2],
@@ -99,7 +99,8 @@ def extend_forecasts(runs: DataFrame, forecasts: DataFrame, prices: DataFrame) -
     # Anchors of the fit lie at fixed steps, so a stretch is a multiple of their distance.
     days = (new_days(run_states(runs, forecasts), numbered)
             .withColumn("unit", F.expr(f"refit_every * greatest(1, {garch.ANCHOR_DAYS} div refit_every)"))
-            .withColumn("length", F.expr(f"unit * greatest(1, {garch.TARGET_BLOCK_DAYS} div unit)"))
+            .withColumn("length", F.expr(
+                f"unit * greatest(1, greatest({garch.TARGET_BLOCK_DAYS}, {garch.BLOCK_REFITS} * refit_every) div unit)"))
             .withColumn("stretch", F.expr("if(step < 0, -1, step div length)"))
             .select("run_id", "stretch", "ticker", "date", "i", "step", "window_size", "refit_every", "last.*"))
     reach = days.groupBy("run_id", "stretch", "ticker").agg(
