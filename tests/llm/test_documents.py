@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from sigmaflow.llm import (components, decontamination, language_id, licence_scan, line_dedup, near_duplicates,
                            sharding, source_mixture, token_files)
+from sigmaflow.llm.words import text_slices
 
 VOCABULARY = [a + b for a in "ba ke li mo nu ra se ti".split() for b in "ba ke li mo nu ra se ti".split()]
 
@@ -322,3 +323,10 @@ def test_copies_of_a_text_do_not_change_the_language_model(make_docs):
     plain, repeated = (language_id.fit_language_model(make_docs(x), per_language=3, steps=3)
                        for x in (rows, rows + copies))
     assert all((plain.weights[k] == repeated.weights[k]).all() for k in plain.weights)
+
+
+def test_a_task_takes_about_a_megabyte_of_text_at_once():
+    text = "made up " * 12_500
+    batch = pa.RecordBatch.from_arrays([pa.array(range(30)), pa.array([text] * 30)], ["doc_id", "text"])
+    parts = list(text_slices(batch))
+    assert sum(map(len, parts), 0) == 30 and max(map(len, parts)) <= 11
