@@ -19,8 +19,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from sigmaflow.functions.garch_kernel import (COLUMNS, OMEGA_FLOOR, SCAN_MIN_BETA, STEPS, _carry, _dot,
-                                              _powers, _runs, _scan)
+from sigmaflow.functions.garch_kernel import (COLUMNS, OMEGA_FLOOR, SCAN_MIN_BETA, _carry, _dot, _runs, _scan, _weights)
 
 #: Bounds that can hold a step back, by the parameters' weights: omega, p = 1, up, down, beta.
 _NORMALS = np.array([[1.0, 0, 0, 0], [0, 0.5, 0.5, 1], [0, 1, 0, 0], [0, 0, 1, 0], [0, 0, 0, 1]])
@@ -60,20 +59,20 @@ def forecast_variance(x: np.ndarray, p: np.ndarray) -> np.ndarray:
 
 
 def _column_scores(x: np.ndarray, p: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    n, m2, beta, powers = len(x), (x * x).mean(axis=0), p[3], _powers(p[3])
-    after = np.s_[n % STEPS:, n // STEPS]  # the places behind the window's last step
+    n, m2, beta, weights = len(x), (x * x).mean(axis=0), p[3], _weights(p[3])
+    omega, up, down = p[:3, :, None]
     x = _runs(x)
     squares = x * x
     falls = np.where(x < 0, squares, 0)
     rises = squares - falls
-    h = _carry(p[0] + p[1] * rises + p[2] * falls, beta, p[0] + ((p[1] + p[2]) / 2 + beta) * m2, powers)
-    h[after] = 1
+    h = _carry(omega + up * rises + down * falls, beta, p[0] + ((p[1] + p[2]) / 2 + beta) * m2, weights)
+    h[:, n:] = 1
     inverse = 1 / h
-    d = [_carry(v, beta, start, powers) for v, start in (
+    d = [_carry(v, beta, start, weights) for v, start in (
         (np.ones_like(h), np.ones_like(m2)), (rises, m2 / 2), (falls, m2 / 2), (h, m2))]
     for part in d:
         part *= inverse
-        part[after] = 0
+        part[:, n:] = 0
     squares *= inverse
     squares -= 1
     hessian = np.empty((len(m2), 4, 4))
