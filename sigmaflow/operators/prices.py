@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from sigmaflow.functions.columns import by_date, all_null, clean_ticker, log_ratio, nan_as_null
 from sigmaflow.schemas import PRICES, VALUE_COLUMNS
+from sigmaflow.session import split_finely
 
 PRICE_FIELDS = [f.name for f in PRICES.fields]
 PROVENANCE = ["fetched_at", "batch_id"]
@@ -65,6 +66,7 @@ def batch_returns(bars: DataFrame) -> DataFrame:
     Rows whose return is undefined (missing, NaN or non-positive close on either
     side, or the batch's first bar) are not candidates.
     """
+    split_finely(bars.sparkSession)
     rows = clean_bars(bars).select("ticker", "date", *VALUE_COLUMNS, *PROVENANCE)
     # One exchange on batch_id, and one sort, serve the copy check and the in-batch window.
     rows = _without_copies(rows.repartition("batch_id"))

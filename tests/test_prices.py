@@ -147,3 +147,10 @@ def test_results_do_not_depend_on_partition_count(spark, data_dir):
     for x, y in zip(a, b):
         assert x[:3] == y[:3]
         assert all(u == pytest.approx(v, rel=1e-9) for u, v in zip(x[3:], y[3:]) if u is not None)
+
+
+def test_bars_are_dealt_over_many_partitions_that_spark_joins(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    rows = px.prices(series_bars(spark, "AAA", range(100, 128)))
+    assert int(spark.conf.get(setting)) >= 200
+    assert rows.count() == 27 and rows.rdd.getNumPartitions() < 10
