@@ -99,7 +99,7 @@ def garch_forecast_fixed(prices: DataFrame, window: int = WINDOW, omega: float =
 
 
 # Refits about ANCHOR_DAYS apart (by step, so independent of block boundaries) are
-# fitted from the starting grid; each refit in between starts from the one before it
+# fitted from the starting grid; each refit in between starts from one shortly before it
 # and takes a few gradients. With refits that far apart or more, every refit is an anchor.
 ANCHOR_DAYS = 10
 
