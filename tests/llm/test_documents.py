@@ -5,6 +5,7 @@ import os
 import random
 import re
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from sigmaflow.llm import (components, decontamination, language_id, licence_scan, line_dedup, near_duplicates,
                            sharding, source_mixture, token_files)
-from sigmaflow.llm.words import text_slices
+from sigmaflow.llm.words import split_words, text_slices
 
 VOCABULARY = [a + b for a in "ba ke li mo nu ra se ti".split() for b in "ba ke li mo nu ra se ti".split()]
 
@@ -330,3 +331,18 @@ def test_a_task_takes_about_a_megabyte_of_text_at_once():
     batch = pa.RecordBatch.from_arrays([pa.array(range(30)), pa.array([text] * 30)], ["doc_id", "text"])
     parts = list(text_slices(batch))
     assert sum(map(len, parts), 0) == 30 and max(map(len, parts)) <= 11
+
+
+def test_sliced_texts_leave_no_memory_behind():
+    """A worker lives longer than its tasks, so what it keeps of their texts adds up."""
+    def held():
+        return int(re.search(r"Pss_Anon:\s+(\d+)", Path("/proc/self/smaps_rollup").read_text())[1]) / 1024
+
+    texts = [" ".join(f"w{k}-{j}" for j in range(20_000)) for k in range(40)]
+    batch = pa.record_batch([pa.array(range(40)), pa.array(texts)], ["doc_id", "text"])
+    pa.default_memory_pool().release_unused()
+    before = held()
+    for part in text_slices(batch, 4 << 20):
+        split_words(part.column(1))
+    del part
+    assert held() - before < 25
